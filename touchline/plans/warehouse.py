@@ -54,14 +54,20 @@ def results_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def odds_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Odds history after landing every snapshot (written, partitioned by fetch date)."""
+    """Odds history after landing every snapshot (written, partitioned by fetch month)."""
     wh = Warehouse(spark, root)
     out = wops.odds_feed_ingest(wh.odds_snapshots, wh.odds_quotes, wh.fixtures, wh.bookmakers, wh.markets)
     base = new_output_path(spark, "odds_feed_ingest", "")
     write_table(wh.bookmakers.unionByName(out["new_bookmakers"]), f"{base}bookmakers")
     write_table(out["rejects"], f"{base}rejects")
-    history = out["history"].withColumn("fetch_date", F.to_date("fetched_at"))
-    path = write_table(history, f"{base}history", partition_by=("fetch_date",))
+    # Rebalance by month before the month-partitioned write: each task then
+    # writes one month's rows (adaptive execution splits a large month over
+    # several tasks and merges small ones), sorted by match for Parquet
+    # statistics, instead of one small file per month in every task.
+    history = (out["history"].withColumn("fetch_month", F.trunc(F.to_date("fetched_at"), "month"))
+               .hint("rebalance", "fetch_month")
+               .sortWithinPartitions("fetch_month", "match_id"))
+    path = write_table(history, f"{base}history", partition_by=("fetch_month",))
     return spark.read.parquet(path).select(*wops.HISTORY_KEY, "odds_decimal", "odds_implied", "is_closing_line")
 
 
