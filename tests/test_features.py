@@ -9,7 +9,9 @@ import pytest
 
 from touchline.operators import elo, feature_sets, features
 
-from .tables import fixtures_df
+from touchline.sources.warehouse import SCHEMAS
+
+from .tables import T0, fixtures_df
 
 T = dt.datetime(2023, 8, 1, tzinfo=dt.timezone.utc)
 
@@ -106,3 +108,19 @@ def test_training_set_one_row_per_match(spark):
     ids = [r["match_id"] for r in ts.select("match_id").collect()]
     assert len(ids) == len(set(ids)) and 0 < len(ids) < 200
     assert ts.filter("home_goals_for_10 is null or away_goals_for_10 is null").count() == 0
+
+
+def test_finished_match_names_inner_joins_dimensions(spark):
+    fx = fixtures_df(spark, [
+        (1, "a", T0, "finished", 2, 0, 1, 2),
+        (2, "b", T0, "finished", 1, 1, 1, 3),      # away team not stored: left out
+        (3, "c", T0, "scheduled", None, None, 1, 2),
+        (4, "d", T0, "finished", None, 1, 1, 2),   # missing score: left out
+    ])
+    leagues = spark.createDataFrame([(1, "soccer_epl", "EPL", "soccer", None, True, "PL", None, "e0", T0)],
+                                    SCHEMAS["leagues"])
+    teams = spark.createDataFrame([(1, "x", "Home FC", None, None, T0), (2, "y", "Away FC", None, None, T0)],
+                                  SCHEMAS["teams"])
+    rows = features.finished_match_names(fx, leagues, teams).collect()
+    assert [(r["match_id"], r["league"], r["home_team"], r["away_team"]) for r in rows] == [
+        (1, "EPL", "Home FC", "Away FC")]

@@ -168,3 +168,22 @@ def test_xg_page_decoding(spark):
     r = rows[0]
     assert (r["xg_match_id"], r["home_team"], r["home_goals"], r["away_goals"]) == (42, "Corås Ł", 2, 0)
     assert (r["home_xg"], r["away_xg"], r["match_date"]) == (1.25, 0.0, "2024-01-01 15:00:00")
+
+
+def test_resolve_quotes_splits_every_outcome_once(spark):
+    _, _, books = _dims(spark)
+    fx = fixtures_df(spark, [(10, "event_123", FETCHED, "scheduled", None, None)])
+    mkts = markets_df(spark, [(1, "h2h")])
+    snaps = snapshots_df(spark, [
+        snapshot(),                                   # resolves fully
+        snapshot(event_id="unknown"),                 # no stored fixture
+        snapshot(book="mystery"),                     # no stored bookmaker
+        snapshot(prices=(1.0, None, 2.5)),            # two bad prices, one good
+    ])
+    ok = wops.resolve_quotes(snaps, fx, books, mkts).collect()
+    assert len(ok) == 3 + 1
+    assert all(r["match_id"] == 10 and r["bookmaker_id"] == 1 and r["market_id"] == 1 for r in ok)
+    reasons = (wops.resolve_feed_quotes(snaps, fx, books, mkts)
+               .groupBy("reason").count().collect())
+    by_reason = {r["reason"]: r["count"] for r in reasons}
+    assert by_reason == {None: 4, "unknown_event": 3, "unknown_bookmaker": 3, "bad_price": 2}

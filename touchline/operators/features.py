@@ -20,6 +20,22 @@ def finished_matches(fixtures: DataFrame) -> DataFrame:
                            & F.col("away_score").isNotNull())
 
 
+def finished_match_names(fixtures: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
+    """Finished matches with league and team names, one row per match.
+
+    Inner joins: a match whose league or either team is not stored is left
+    out. Teams are joined twice (home and away) as two narrow projections, so
+    the planner can broadcast the team dimension by its measured size.
+    """
+    home = teams.select(F.col("team_id").alias("home_team_id"), F.col("name").alias("home_team"))
+    away = teams.select(F.col("team_id").alias("away_team_id"), F.col("name").alias("away_team"))
+    league = leagues.select("league_id", F.col("name").alias("league"))
+    return (finished_matches(fixtures)
+            .join(league, "league_id").join(home, "home_team_id").join(away, "away_team_id")
+            .select("match_id", "league", "season", "kickoff", "home_team", "away_team",
+                    "home_score", "away_score"))
+
+
 def match_result(home: Column, away: Column) -> Column:
     return F.when(home > away, "H").when(home < away, "A").otherwise("D")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from touchline.constants import DEFAULT_AS_OF
 from touchline.session import new_output_path
 from touchline.sources.warehouse import write_table
+from touchline.operators.dimensions import broadcast_if_small
 
 # Ledger market keys of the pricing markets.
 PRICING_MARKET_KEYS = {"1X2": "h2h", "Over/Under 2.5": "totals"}
@@ -32,7 +33,8 @@ def new_bets(value_bets: DataFrame, ledger: DataFrame, markets: DataFrame, bankr
         F.round(F.col("expected_value"), 4).cast("decimal(8,4)").alias("expected_value"),
         F.lit("pending").alias("status"),
         F.col("kelly_fraction"))
-    placed = (ledger.join(F.broadcast(markets.select("market_id", F.lower("key").alias("market"))), "market_id")
+    market_keys = broadcast_if_small(markets.select("market_id", F.lower("key").alias("market")))
+    placed = (ledger.join(market_keys, "market_id")
               .select("match_id", "market", F.lower("selection").alias("sel_key")).distinct())
     fresh = (candidates.filter(F.col("stake") > 0)
              .withColumn("sel_key", F.lower("selection"))
@@ -45,7 +47,7 @@ def ledger_rows(bets: DataFrame, markets: DataFrame, model_name: str, model_vers
                 placed_at: _dt.datetime) -> DataFrame:
     """Full ledger rows for new bets; bet_id is a stable hash of the bet's key."""
     keys = markets.groupBy(F.lower("key").alias("market")).agg(F.min("market_id").alias("market_id"))
-    return bets.join(F.broadcast(keys), "market").select(
+    return bets.join(broadcast_if_small(keys), "market").select(
         F.xxhash64("match_id", "market", F.lower("selection")).alias("bet_id"),
         "match_id", "market_id", "selection", "odds_decimal", "stake",
         F.lit(None).cast("decimal(10,2)").alias("pnl"),
@@ -72,6 +74,6 @@ def record_bets(spark: SparkSession, value_bets: DataFrame, ledger: DataFrame, m
     write_table(ledger.unionByName(rows), path)
     written = spark.read.parquet(path)
     added = written.join(rows.select("bet_id"), "bet_id", "left_semi")
-    keys = F.broadcast(markets.select("market_id", F.lower("key").alias("market")))
+    keys = broadcast_if_small(markets.select("market_id", F.lower("key").alias("market")))
     return added.join(keys, "market_id").select(
         "match_id", "market", "selection", "odds_decimal", "stake", "expected_value", "status")

@@ -3,8 +3,8 @@
 The history is the largest table and one fixture can hold a large share of
 it, so every statistic here is an aggregate (pre-aggregated on the map side)
 or a window keyed by the full price key (match, bookmaker, market, selection,
-line), never by match alone. Bookmakers and markets are fixed, tiny
-dimensions and are broadcast.
+line), never by match alone. Bookmakers and markets are small dimensions,
+broadcast after a row-count check (:mod:`touchline.operators.dimensions`).
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from touchline.constants import SHARP_BOOKMAKERS
 from touchline.functions.pricing import stored_implied_prob
+from touchline.operators.dimensions import broadcast_if_small
 
 PRICE_KEY = ["match_id", "bookmaker_id", "market_id", "selection", "point"]
 
 
 def _bookmaker_keys(bookmakers: DataFrame) -> DataFrame:
-    return F.broadcast(bookmakers.select("bookmaker_id", F.col("external_id").alias("bookmaker")))
+    return broadcast_if_small(bookmakers.select("bookmaker_id", F.col("external_id").alias("bookmaker")))
 
 
 def _market_keys(markets: DataFrame) -> DataFrame:
-    return F.broadcast(markets.select("market_id", F.col("key").alias("market")))
+    return broadcast_if_small(markets.select("market_id", F.col("key").alias("market")))
 
 
 def sharp_quotes(quotes: DataFrame, bookmakers: DataFrame, sharp: tuple[str, ...] = SHARP_BOOKMAKERS) -> DataFrame:
@@ -49,7 +50,7 @@ def bookmaker_margin(quotes: DataFrame, bookmakers: DataFrame, markets: DataFram
     h2h sets need three distinct selections, totals and spreads two; sets with
     any odds at most 1 are skipped.
     """
-    needed = F.broadcast(markets.select(
+    needed = broadcast_if_small(markets.select(
         "market_id", F.col("key").alias("market"),
         F.when(F.col("key") == "h2h", 3).when(F.col("key").isin("totals", "spreads"), 2).alias("needed"))
         .filter(F.col("needed").isNotNull()))

@@ -1,8 +1,8 @@
 """Bet settlement: find settleable bets, grade them, attach closing line value.
 
 Everything is a join or an aggregate over the ledger; there is no per-bet
-lookup. Markets are a fixed, tiny dimension and are broadcast; fixtures and
-quotes are joined by key and left to the planner (and AQE's skew handling).
+lookup. Markets are a small dimension, broadcast after a row-count check;
+fixtures and quotes are joined by key and left to the planner (and AQE's skew handling).
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.constants import DEFAULT_AS_OF
 from touchline.functions import grading
+from touchline.operators.dimensions import broadcast_if_small
 
 OUTCOMES = ("won", "lost", "void", "error")
 
@@ -66,7 +67,7 @@ def closing_line_value(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _with_market_kind(bets: DataFrame, markets: DataFrame) -> DataFrame:
-    keys = F.broadcast(markets.select("market_id", F.col("key").alias("market_key")))
+    keys = broadcast_if_small(markets.select("market_id", F.col("key").alias("market_key")))
     return (bets.join(keys, "market_id", "left")
             .withColumn("market_known", F.col("market_key").isNotNull())
             .withColumn("kind", grading.market_kind(F.col("market_key"))))

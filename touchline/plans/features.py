@@ -10,6 +10,12 @@ from touchline.session import new_output_path
 from touchline.sources.warehouse import Warehouse, write_table
 
 
+def finished_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Finished matches with both scores, named by league and teams."""
+    wh = Warehouse(spark, root)
+    return feat.finished_match_names(wh.fixtures, wh.leagues, wh.teams)
+
+
 def match_targets(spark: SparkSession, root: str) -> DataFrame:
     """Outcome labels of every finished match."""
     return feat.match_targets(Warehouse(spark, root).fixtures)

@@ -71,6 +71,12 @@ def odds_feed_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*wops.HISTORY_KEY, "odds_decimal", "odds_implied", "is_closing_line")
 
 
+def resolve_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Feed quotes with the stored fixture, bookmaker and market ids they resolve to."""
+    wh = Warehouse(spark, root)
+    return wops.resolve_quotes(wh.odds_snapshots, wh.fixtures, wh.bookmakers, wh.markets)
+
+
 def resolve_quotes_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Feed quotes that cannot be tied to a fixture, bookmaker or market, with the reason."""
     wh = Warehouse(spark, root)
