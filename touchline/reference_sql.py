@@ -1,15 +1,15 @@
 """Reference SQL for jobs whose result SQL can state exactly.
 
-Each ``touchline/sql/{job}.sql`` is written for DuckDB over the warehouse
-tables registered as views under their table names; the tests compare the
-Spark job with it.
+Each ``touchline/plans/{job}.sql`` sits beside the job it checks and is
+written for DuckDB over the warehouse tables registered as views under their
+table names; the tests compare the Spark job with it.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "sql"
+SQL_DIR = Path(__file__).parent / "plans"
 
 
 def reference_sql() -> dict[str, str]:
