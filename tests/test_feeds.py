@@ -187,3 +187,16 @@ def test_resolve_quotes_splits_every_outcome_once(spark):
                .groupBy("reason").count().collect())
     by_reason = {r["reason"]: r["count"] for r in reasons}
     assert by_reason == {None: 4, "unknown_event": 3, "unknown_bookmaker": 3, "bad_price": 2}
+
+
+def test_fused_merge_equals_dedupe_then_merge(spark, odd, sf001):
+    """The one-aggregate ingest merge returns exactly the two-step result."""
+    from touchline.sources.warehouse import Warehouse
+    for root in (odd, sf001):
+        wh = Warehouse(spark, root)
+        feed = wops.feed_history_rows(wh.odds_snapshots, wh.fixtures, wh.markets)["rows"]
+        two_step = wops.merge_history(wops.stored_history(wh.odds_quotes, wh.bookmakers, wh.markets), feed)
+        fused = wops.merge_stored_quotes(wh.odds_quotes, wh.bookmakers, wh.markets, feed)
+        assert fused.columns == two_step.columns
+        assert fused.exceptAll(two_step).count() == 0
+        assert two_step.exceptAll(fused).count() == 0
