@@ -56,10 +56,16 @@ def clv_expr(closing: F.Column, taken: F.Column) -> F.Column:
 
 
 def closing_line_value(ledger: DataFrame, quotes: DataFrame) -> DataFrame:
-    """closing_odds and clv for every bet (null when no closing quote)."""
-    closing = closing_quotes(quotes)
+    """closing_odds and clv for every bet (null when no closing quote).
+
+    Quotes are first semi-joined to the (match, market) pairs the ledger holds,
+    so the closing-line aggregate covers the bets' markets only, however long
+    the stored history grows.
+    """
     bets = ledger.select("bet_id", "match_id", "market_id", "odds_decimal",
                          F.lower("selection").alias("sel_key"))
+    wanted = bets.select("match_id", "market_id").distinct()
+    closing = closing_quotes(quotes.join(wanted, ["match_id", "market_id"], "left_semi"))
     joined = bets.join(closing, ["match_id", "market_id", "sel_key"], "left")
     return joined.select(
         "bet_id", F.col("closing_odds").cast("decimal(8,4)").alias("closing_odds"),
