@@ -200,3 +200,27 @@ def test_fused_merge_equals_dedupe_then_merge(spark, odd, sf001):
         assert fused.columns == two_step.columns
         assert fused.exceptAll(two_step).count() == 0
         assert two_step.exceptAll(fused).count() == 0
+
+
+def test_quote_violations_equal_rule_by_rule_checks(spark, odd, sf001):
+    """The one-pass check of the odds history finds exactly what separate rule checks find."""
+    from touchline.sources.warehouse import Warehouse
+    for root in (odd, sf001):
+        wh = Warehouse(spark, root)
+        q, fx, bk, mk = wh.odds_quotes, wh.fixtures, wh.bookmakers, wh.markets
+        parts = [
+            wops._dups(q, "odds_quotes", "quote_id", "quote_id"),
+            wops._not_null(q, "odds_quotes", "quote_id",
+                           ["match_id", "bookmaker_id", "market_id", "selection", "odds_decimal"]),
+            wops._orphans(q, "odds_quotes", "quote_id", "match_id", fx, "match_id"),
+            wops._orphans(q, "odds_quotes", "quote_id", "bookmaker_id", bk, "bookmaker_id"),
+            wops._orphans(q, "odds_quotes", "quote_id", "market_id", mk, "market_id"),
+            q.filter(F.length("selection") > 100).select(
+                F.lit("odds_quotes").alias("table_name"), F.col("quote_id").alias("row_id"),
+                F.lit("too_long").alias("rule")),
+        ]
+        separate = parts[0]
+        for p in parts[1:]:
+            separate = separate.unionByName(p)
+        one_pass = wops.quote_violations(q, fx, bk, mk)
+        assert sorted(map(tuple, one_pass.distinct().collect())) == sorted(map(tuple, separate.distinct().collect()))
