@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import apply_defaults
+
 OUTCOME = "STRUCT<name: STRING, price: DOUBLE, point: DOUBLE>"
 FEED_MARKET = f"STRUCT<key: STRING, last_update: STRING, outcomes: ARRAY<{OUTCOME}>>"
 FEED_BOOKMAKER = f"STRUCT<key: STRING, title: STRING, last_update: STRING, markets: ARRAY<{FEED_MARKET}>>"
@@ -65,9 +67,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """Lazy accessor for the tables of one warehouse folder."""
+    """Lazy accessor for the tables of one warehouse folder.
+
+    Opening a warehouse applies the package's session settings (UTC session
+    time zone, adaptive execution), which every job reading it relies on.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_defaults(spark)
         self.spark = spark
         self.root = root
 
