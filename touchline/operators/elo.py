@@ -32,14 +32,15 @@ ELO_SCHEMA = ("match_id LONG, home_team_id LONG, away_team_id LONG, kickoff TIME
               "home_elo DOUBLE, away_elo DOUBLE, home_elo_after DOUBLE, away_elo_after DOUBLE")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph, per group.
 
     ``edges`` has columns grp, a, b (a and b are node ids). Returns grp, node,
     component where component is the smallest node id of the node's component
     within its group. Min-label propagation with pointer jumping; every round
-    is checkpointed to keep the lineage short, and the loop stops when no label
-    changes.
+    is checkpointed to keep the lineage short. Labels only decrease, so the
+    loop runs until no label changes (there is no round limit that could leave
+    a component split).
     """
     both = (edges.select("grp", F.col("a").alias("src"), F.col("b").alias("dst"))
             .unionByName(edges.select("grp", F.col("b").alias("src"), F.col("a").alias("dst")))
@@ -51,7 +52,7 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
               .distinct()
               .withColumn("label", F.col("node"))
               .checkpoint())
-    for _ in range(max_iter):
+    while True:
         nb = (both.join(labels.select("grp", F.col("node").alias("dst"), F.col("label").alias("nl")),
                         ["grp", "dst"])
               .groupBy("grp", F.col("src").alias("node")).agg(F.min("nl").alias("nl")))
