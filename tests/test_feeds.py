@@ -224,3 +224,36 @@ def test_quote_violations_equal_rule_by_rule_checks(spark, odd, sf001):
             separate = separate.unionByName(p)
         one_pass = wops.quote_violations(q, fx, bk, mk)
         assert sorted(map(tuple, one_pass.distinct().collect())) == sorted(map(tuple, separate.distinct().collect()))
+
+
+def test_raw_feed_json_files_read_as_snapshots(spark):
+    """Raw feed files (made up for the test) read in the snapshot layout, one snapshot per file."""
+    import json
+    import os
+
+    from touchline.session import new_output_path
+
+    folder = new_output_path(spark, "tests", "feed_json")
+    os.makedirs(folder)
+    event = {"id": "ev1", "sport_key": "soccer_epl", "sport_title": "EPL", "commence_time": "2024-01-15T20:00:00Z",
+             "home_team": "Real Madrid", "away_team": "Barcelona",
+             "bookmakers": [{"key": "pinnacle", "title": "Pinnacle", "last_update": "x", "markets": [
+                 {"key": "h2h", "last_update": "x", "outcomes": [
+                     {"name": "Real Madrid", "price": 2.1}, {"name": "Draw", "price": 3.4},
+                     {"name": "Barcelona", "price": 3.5}]}]}]}
+    no_books = {**event, "id": "ev2", "bookmakers": []}
+    with open(f"{folder}/soccer_epl_20240115.json", "w") as fh:
+        json.dump([event, no_books], fh, indent=2)
+    with open(f"{folder}/soccer_epl_20240116.json", "w") as fh:
+        json.dump([], fh)
+    snaps = odds_feed.read_feed_files(spark, folder, fmt="json")
+    assert snaps.columns == [f.name for f in snapshots_df(spark, []).schema.fields]
+    rows = snaps.collect()
+    assert sorted(r["event_id"] for r in rows) == ["ev1", "ev2"]
+    assert {r["snapshot_file"] for r in rows} == {"soccer_epl_20240115.json"}
+    assert all(r["fetched_at"] is not None and r["fetched_at"] == r["received_at"] for r in rows)
+    flat = odds_feed.odds_flatten(snaps).collect()
+    assert sorted((r["selection"], r["odds_decimal"]) for r in flat) == [
+        ("Barcelona", 3.5), ("Draw", 3.4), ("Real Madrid", 2.1)]
+    again = odds_feed.read_feed_files(spark, folder, fmt="json").select("event_id", "fetched_at").collect()
+    assert sorted(map(tuple, again)) == sorted((r["event_id"], r["fetched_at"]) for r in rows)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.constants import DEFAULT_AS_OF, ODDS_TTL_HOURS, SHARP_BOOKMAKERS
-from touchline.sources.warehouse import SCHEMAS
+from touchline.sources.warehouse import FEED_BOOKMAKER, SCHEMAS
 
 EVENT_COLUMNS = ["event_id", "sport_key", "commence_time", "home_team", "away_team"]
 
@@ -25,12 +25,38 @@ def feed_schema() -> str:
     return SCHEMAS["odds_snapshots"]
 
 
+# One event as the odds API sends it: a JSON file holds an array of these.
+RAW_EVENT_SCHEMA = (
+    "id STRING, sport_key STRING, sport_title STRING, commence_time STRING, home_team STRING, "
+    f"away_team STRING, bookmakers ARRAY<{FEED_BOOKMAKER}>"
+)
+
+
+def read_feed_json(spark, path: str) -> DataFrame:
+    """Snapshot rows from raw feed files (``{sport}_{yyyyMMdd}.json``, one JSON
+    array of events each), in the landed snapshot layout.
+
+    A file is one snapshot: ``fetched_at`` and ``received_at`` are the file's
+    own modification time, so rereading the same file gives the same snapshot,
+    and ``snapshot_file`` is its name. An empty array gives no rows. Files are
+    split across tasks like any other source; nothing is read on the driver.
+    """
+    raw = spark.read.schema(RAW_EVENT_SCHEMA).option("multiLine", True).json(path)
+    return raw.select(
+        F.col("id").alias("event_id"),
+        F.col("_metadata.file_name").alias("snapshot_file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "sport_key", "commence_time", "home_team", "away_team", "bookmakers")
+
+
 def read_feed_files(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read landed snapshot files with the declared nested schema."""
-    reader = spark.read.schema(feed_schema())
+    """Read landed snapshots: raw feed JSON files (``fmt="json"``, see
+    :func:`read_feed_json`) or snapshot tables in any file format with the
+    declared nested schema."""
     if fmt == "json":
-        return reader.option("multiLine", True).json(path)
-    return reader.format(fmt).load(path)
+        return read_feed_json(spark, path)
+    return spark.read.schema(feed_schema()).format(fmt).load(path)
 
 
 def flatten_outcomes(snapshots: DataFrame) -> DataFrame:
