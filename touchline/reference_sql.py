@@ -11,6 +11,12 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans"
 
+# Jobs whose final result equals another job's: the streamed odds history ends
+# equal to the batch landing of the same snapshots.
+SAME_RESULT = {"odds_stream_ingest": "odds_feed_ingest"}
+
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sql = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    sql.update({job: sql[other] for job, other in SAME_RESULT.items()})
+    return sql
