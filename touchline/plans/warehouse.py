@@ -77,6 +77,12 @@ def resolve_quotes(spark: SparkSession, root: str) -> DataFrame:
     return wops.resolve_quotes(wh.odds_snapshots, wh.fixtures, wh.bookmakers, wh.markets)
 
 
+def feed_rejects_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed outcomes per sport key and reason, with events and fetch times."""
+    wh = Warehouse(spark, root)
+    return wops.feed_rejects_summary(wh.odds_snapshots, wh.fixtures, wh.bookmakers, wh.markets)
+
+
 def resolve_quotes_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Feed quotes that cannot be tied to a fixture, bookmaker or market, with the reason."""
     wh = Warehouse(spark, root)
@@ -199,3 +205,8 @@ def feed_team_names(spark: SparkSession, root: str) -> DataFrame:
 def match_team_names(spark: SparkSession, root: str) -> DataFrame:
     """Alias table mapping every feed spelling of a team to one warehouse team."""
     return linking.match_team_names(feed_team_names(spark, root), Warehouse(spark, root).teams)
+
+
+def team_alias_review(spark: SparkSession, root: str) -> DataFrame:
+    """Feed spellings matched only fuzzily or not at all, for review before backfills."""
+    return match_team_names(spark, root).filter(F.col("method").isin("fuzzy", "unmatched"))
