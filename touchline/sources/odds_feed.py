@@ -41,7 +41,12 @@ def read_feed_json(spark, path: str) -> DataFrame:
     and ``snapshot_file`` is its name. An empty array gives no rows. Files are
     split across tasks like any other source; nothing is read on the driver.
     """
-    raw = spark.read.schema(RAW_EVENT_SCHEMA).option("multiLine", True).json(path)
+    return feed_json_snapshots(spark.read.schema(RAW_EVENT_SCHEMA).option("multiLine", True).json(path))
+
+
+def feed_json_snapshots(raw: DataFrame) -> DataFrame:
+    """Raw feed events (read with :data:`RAW_EVENT_SCHEMA`, batch or stream) in
+    the snapshot layout, timed and named by their file."""
     return raw.select(
         F.col("id").alias("event_id"),
         F.col("_metadata.file_name").alias("snapshot_file"),
