@@ -107,3 +107,43 @@ def test_grade_cases(spark, kind, selection, home, away, expected):
 def test_line_extraction(spark, selection, kind, expected):
     df = spark.createDataFrame([(kind, selection)], "kind STRING, s STRING")
     assert df.select(grading.line_for(F.col("kind"), F.col("s"))).first()[0] == expected
+
+
+def test_record_bets_twice_adds_nothing_new(spark):
+    """Recording the same value bets again places no bet twice."""
+    from touchline.operators import ledger as ledger_ops
+    from touchline.operators import pricing
+    from touchline.session import new_output_path
+
+    board = spark.createDataFrame([("e1", 1, "A vs B", 2.60, 3.60, 4.00, 2.10, 1.80)],
+                                  "event_id STRING, match_id BIGINT, match_name STRING, home_odds DOUBLE, "
+                                  "draw_odds DOUBLE, away_odds DOUBLE, over_odds DOUBLE, under_odds DOUBLE")
+    probs = spark.createDataFrame([(1, 0.50, 0.20, 0.30, 0.60)],
+                                  "match_id BIGINT, p_home DOUBLE, p_draw DOUBLE, p_away DOUBLE, p_over DOUBLE")
+    mkts = markets_df(spark, [(1, "h2h"), (2, "totals")])
+    empty = bets_df(spark, []).limit(0)
+    bets = pricing.value_bets(board, probs)
+    first_path = new_output_path(spark, "tests", "ledger1")
+    first = ledger_ops.record_bets(spark, bets, empty, mkts, out_path=first_path).collect()
+    # EV: H 0.30, D -0.28, A 0.20, Over 0.26, Under -0.28.
+    assert {(r["market"], r["selection"]) for r in first} == {("h2h", "H"), ("h2h", "A"), ("totals", "Over 2.5")}
+    assert all(r["status"] == "pending" and r["stake"] > 0 for r in first)
+    written = spark.read.parquet(first_path)
+    again = ledger_ops.record_bets(spark, bets, written, mkts,
+                                   out_path=new_output_path(spark, "tests", "ledger2")).collect()
+    assert again == []
+
+
+def test_results_backfill_rerun_changes_nothing(spark, sf001):
+    """Applying the same result files to the backfilled fixtures leaves them unchanged."""
+    from touchline.operators import warehouse_ops as wops
+    from touchline.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, sf001)
+    teams = wh.teams.unionByName(wops.results_backfill(wh.result_csv_lines, wh.fixtures, wh.leagues,
+                                                       wh.teams)["new_teams"]).cache()
+    once = wops.results_backfill(wh.result_csv_lines, wh.fixtures, wh.leagues, wh.teams)["fixtures"].cache()
+    twice = wops.results_backfill(wh.result_csv_lines, once, wh.leagues, teams)["fixtures"]
+    cols = ["match_id", "external_id", "kickoff", "status", "home_score", "away_score", "season"]
+    assert once.select(cols).exceptAll(twice.select(cols)).count() == 0
+    assert twice.select(cols).exceptAll(once.select(cols)).count() == 0
