@@ -147,3 +147,35 @@ def test_results_backfill_rerun_changes_nothing(spark, sf001):
     cols = ["match_id", "external_id", "kickoff", "status", "home_score", "away_score", "season"]
     assert once.select(cols).exceptAll(twice.select(cols)).count() == 0
     assert twice.select(cols).exceptAll(once.select(cols)).count() == 0
+
+
+def test_alert_outbox_texts(spark):
+    """Settlement and report texts carry names, selection, result and signed figures."""
+    from touchline.sources.warehouse import SCHEMAS
+
+    from .tables import T0
+
+    settled_at = dt.datetime(2025, 2, 27, 12, tzinfo=dt.timezone.utc)
+    ledger = bets_df(spark, [
+        (1, 10, 1, "H", "2.5000", "10.00", "won", "15.00", "0.0123"),
+        (2, 10, 1, "D", "3.0000", "5.00", "lost", "-5.00", "-0.0200"),
+        (3, 10, 1, "A", "4.0000", "5.00", "void", "0.00"),
+        (4, 10, 1, "A", "4.0000", "5.00", "pending"),
+    ], settled_at=settled_at)
+    fx = fixtures_df(spark, [(10, "e", T0, "finished", 2, 0, 1, 2)])
+    # Team names are made up for the test.
+    teams = spark.createDataFrame([(1, "x", "Fenport Albion", None, None, T0), (2, "y", "Holsey SK", None, None, T0)],
+                                  SCHEMAS["teams"])
+    as_of = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rows = {(r["kind"], r["key"]): r["text"] for r in reports.alert_outbox(spark, ledger, fx, teams, as_of).collect()}
+    assert set(rows) == {("settlement", "1"), ("settlement", "2"), ("settlement", "3"), ("report", "report")}
+    won = rows[("settlement", "1")]
+    assert "Fenport Albion" in won and "Holsey SK" in won and "H" in won and "WON" in won and "+15.00" in won
+    assert "-5.00" in rows[("settlement", "2")] and "LOST" in rows[("settlement", "2")]
+    report = rows[("report", "report")]
+    # Two won or lost bets: hit rate 50%, staked 15.00, P&L +10.00, yield +66.67%, avg CLV -0.0039.
+    for part in ("2 bets", "50.00%", "15.00", "+10.00", "+66.67%", "-0.0039"):
+        assert part in report, (part, report)
+    later = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    empty = [r["text"] for r in reports.alert_outbox(spark, ledger, fx, teams, later).collect() if r["kind"] == "report"]
+    assert len(empty) == 1 and "no settled bets" in empty[0]
