@@ -124,3 +124,20 @@ def test_finished_match_names_inner_joins_dimensions(spark):
     rows = features.finished_match_names(fx, leagues, teams).collect()
     assert [(r["match_id"], r["league"], r["home_team"], r["away_team"]) for r in rows] == [
         (1, "EPL", "Home FC", "Away FC")]
+
+
+def test_serving_features_defaults_for_teams_without_history(spark):
+    """Teams that never played get the serving defaults; derived differences follow from them."""
+    upcoming = fixtures_df(spark, [(100, "u", T + dt.timedelta(days=400), "scheduled", None, None, 77, 88)])
+    rows = feature_sets.serving_features(upcoming, as_of=T).collect()
+    assert len(rows) == 1
+    r = rows[0].asDict()
+    expected = {
+        "home_goals_for_5": 1.5, "home_goals_against_5": 1.0, "away_goals_for_5": 1.2, "away_goals_against_5": 1.3,
+        "home_goals_for_10": 1.5, "home_goals_against_10": 1.0, "away_goals_for_10": 1.2,
+        "away_goals_against_10": 1.3, "goal_form_diff_5": 0.3, "goal_form_diff_10": 0.3,
+        "home_goal_net_5": 0.5, "away_goal_net_5": -0.1, "home_goal_net_10": 0.5, "away_goal_net_10": -0.1,
+        "home_elo": 1500.0, "away_elo": 1500.0, "elo_diff": 0.0,
+    }
+    for name, value in expected.items():
+        assert r[name] == pytest.approx(value), name
