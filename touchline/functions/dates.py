@@ -1,10 +1,15 @@
-"""Date parsing for the result files."""
+"""Date parsing for the result files, and month keys for month-partitioned tables."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Month key of a row without a time, in month-partitioned tables.
+NO_MONTH = "none"
+
 
 def parse_result_date(text: Column) -> Column:
     """Parse a result-file date to midnight UTC, or null.
@@ -22,3 +27,22 @@ def parse_result_date(text: Column) -> Column:
     four_digit = F.try_to_timestamp(t, F.lit("d/M/yyyy"))
     iso = F.try_to_timestamp(t, F.lit("yyyy-M-d"))
     return F.coalesce(two_digit, four_digit, iso)
+
+
+def month_key(ts: Column) -> Column:
+    """Month of a timestamp as ``yyyy-MM`` text (session time zone, UTC here), or ``none``."""
+    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(NO_MONTH))
+
+
+def in_months(ts: Column, months: list[str]) -> Column:
+    """``month_key(ts)`` is one of ``months`` (never null), written as time
+    ranges so a Parquet scan can skip row groups and files outside them."""
+    cond = F.lit(False)
+    for month in sorted(set(months)):
+        if month == NO_MONTH:
+            cond = cond | ts.isNull()
+            continue
+        start = _dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=_dt.timezone.utc)
+        end = start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+        cond = cond | ((ts >= F.lit(start)) & (ts < F.lit(end)))
+    return F.coalesce(cond, F.lit(False))
