@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import packing
+from touchline.llm import bpe, huffman, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +17,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the bytes they decode to."""
+    decoded = bpe.decode_documents(bpe.encode_documents(_table(spark, folder, "documents")))
+    return decoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids as compact files, read them back, and report place and checksum of each."""
+    files = huffman.write_token_files(_table(spark, folder, "documents"))
+    return huffman.read_token_files(spark, files).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
