@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, huffman, packing
+from touchline.llm import bpe, huffman, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,27 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = huffman.write_token_files(_table(spark, folder, "documents"))
     return huffman.read_token_files(spark, files).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def _held_out():
+    """A fifth of the documents, by a checksum of their id, that no label is learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model fitted on the labels that are not held out."""
+    return toxicity.fit(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document."""
+    scores = toxicity.score(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Basic counts and the verdict of the likelihood ratio for every document."""
+    docs = _table(spark, folder, "documents")
+    trusted = _table(spark, folder, "labels").filter("quality = 1")
+    return quality.score_documents(docs, quality.fit_ratios(docs, trusted)).drop("score")
