@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, huffman, packing, quality, toxicity
+from touchline.llm import bpe, huffman, jaccard, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     trusted = _table(spark, folder, "labels").filter("quality = 1")
     return quality.score_documents(docs, quality.fit_ratios(docs, trusted)).drop("score")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents"))
