@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, huffman, jaccard, packing, quality, toxicity
+from touchline.llm import bpe, huffman, jaccard, lines, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     return jaccard.near_duplicates(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one holds."""
+    return lines.remove_repeated_runs(_table(spark, folder, "documents")).select("doc_id", "text")
