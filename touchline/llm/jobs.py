@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, huffman, jaccard, lines, packing, quality, toxicity
+from touchline.llm import bpe, huffman, jaccard, lines, packing, quality, repeats, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,10 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one holds."""
     return lines.remove_repeated_runs(_table(spark, folder, "documents")).select("doc_id", "text")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats strings of 400 bytes found elsewhere, with a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
