@@ -241,6 +241,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     A text without words is linked to nothing. Repeated rows count as linked
     copies. A null doc_id never names a class unless all of the class are null.
     """
+    return _classes(docs, words, similarity).drop("key")
+
+
+def _classes(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     prefix = prefix_length(similarity, TREES, DEPTH, RECALL)
     signed = work_table(_signatures(docs, words), "near_duplicates", "signatures")
     texts = (signed.filter("digest is not null").groupBy("digest")
@@ -262,7 +266,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     rows = signed.select("key", "doc_id", "digest").join(by_text, "digest", "left")
     names = rows.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return (rows.join(names, "component", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+            .select("key", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
@@ -272,6 +276,6 @@ def keep_one_of_each(docs: DataFrame, words: int = WORDS, similarity: float = SI
     The row with the smallest doc_id stays. Of repeated rows one stays; a text
     without words stays as it is.
     """
-    firsts = near_duplicates(docs, words, similarity).filter("doc_id <=> class_id").select("class_id").distinct()
-    return (docs.select(F.struct("*").alias("row")).dropDuplicates(["row"])
-            .join(firsts, F.col("row.doc_id").eqNullSafe(F.col("class_id")), "left_semi").select("row.*"))
+    firsts = _classes(docs, words, similarity).filter("doc_id <=> class_id").select(F.col("key").alias("_key"))
+    return (docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("_key"))
+            .join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*"))

@@ -35,20 +35,20 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def _held_out():
+def held_out():
     """A fifth of the documents, by a checksum of their id, that no label is learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The model fitted on the labels that are not held out."""
-    return toxicity.fit(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(~_held_out()))
+    return toxicity.fit(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document."""
     scores = toxicity.score(_table(spark, folder, "documents"), toxicity_model(spark, folder))
-    return scores.select("doc_id", _held_out().alias("held_out"), "score",
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -266,6 +266,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
+def _merge(spans: pa.Scalar) -> list[tuple[int, int]]:
+    """Separate, sorted stretches of an array of (start, end) that may overlap."""
+    merged: list[tuple[int, int]] = []
+    if spans.is_valid:
+        fields = spans.values
+        for start, end in sorted(zip(fields.field(0).to_pylist(), fields.field(1).to_pylist())):
+            if merged and start <= merged[-1][1]:
+                start, end = merged[-1][0], max(merged.pop()[1], end)
+            merged.append((start, end))
+    return merged
+
+
+def _rest(text: bytes, removed: list[tuple[int, int]]) -> bytes:
+    edges = [0, *(x for span in removed for x in span), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document of ``docs`` (doc_id, text) without the bytes of repeated strings.
 
@@ -282,24 +299,31 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t or "").encode() for t in batch.column(1).to_pylist()]
-            removed, kept = [], []
-            for text, spans in zip(texts, batch.column(2)):
-                merged: list[list[int]] = []
-                if spans.is_valid:
-                    fields = spans.values
-                    pairs = zip(fields.field(0).to_pylist(), fields.field(1).to_pylist())
-                    for start, end in sorted(pairs):
-                        if merged and start <= merged[-1][1]:
-                            merged[-1][1] = max(merged[-1][1], end)
-                        else:
-                            merged.append([start, end])
-                edges = [0, *(x for span in merged for x in span), len(text)]
-                removed.append([{"start": a, "end": b} for a, b in merged])
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            removed = [_merge(spans) for spans in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
+                 pa.array([[{"start": a, "end": b} for a, b in spans] for spans in removed],
+                          pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                 pa.array(map(_rest, texts, removed), pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
     joined = rows.join(repeated_spans(docs, length), "key", "left").select("doc_id", "text", "spans")
     return map_batches(joined, run, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
+
+
+def clean_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` (doc_id, text and any others) with the repeated strings cut out of every text.
+
+    Bytes of a character that a cut splits go too. Null texts stay null, and no row goes.
+    """
+    at, names = docs.columns.index("text"), docs.columns
+    rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("key"))
+    rows = rows.join(repeated_spans(docs, length), "key", "left").select("row.*", F.col("spans").alias("_spans"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, spans = batch.columns
+            columns[at] = pa.array([text if not own.is_valid else _rest(text.encode(), _merge(own)).decode(errors="ignore")
+                                    for text, own in zip(columns[at].to_pylist(), spans)], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(run, docs.schema)

@@ -179,3 +179,18 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                     ["doc_id", "score"])
 
     return map_batches(docs.select("doc_id", "text"), run, "doc_id long, score double")
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (text and any others) that score below ``threshold``; nothing is shuffled."""
+    sent, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sent.value
+        place = np.zeros(BUCKETS, np.uint16)
+        place[own.buckets] = np.arange(1, len(own.buckets) + 1)
+        for batch in batches:
+            scores = score_texts([t or "" for t in batch.column(at).to_pylist()], own, place)
+            yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
