@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, huffman, jaccard, lines, packing, quality, repeats, toxicity
+from touchline.llm import bpe, huffman, jaccard, lines, packing, quality, repeats, topk, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest whole-number inner product for every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings")
+    return topk.top_k(vectors, vectors.filter("vec_id % 20 = 0"))
