@@ -29,7 +29,8 @@ _PLACE_BITS = 20
 # Distinct surroundings of one anchor that a single task indexes. Anchors with more are compared window by window.
 INDEXED = 20_000
 # Bits of the filter that names the occurrences whose text is needed; its size never changes.
-_FILTER_BITS = 27
+_FILTER_BITS = 26
+_CHUNK = 1 << 12  # words of the filter that travel together
 
 _PLACES = "anchor long, context long, key long, at int, first int, last int"
 
@@ -105,11 +106,18 @@ def _filter_of(rows: DataFrame, key: str, at: str | None) -> np.ndarray:
                 [pa.array(bit >> 6), pa.array((np.uint64(1) << (bit & 63).astype(np.uint64)).view(np.int64))],
                 ["word", "bits"])
 
-    table = (map_batches(rows.select(F.col(key), (F.col(at) if at else F.lit(0)).cast("long")), words,
-                         "word long, bits long")
-             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
-    bitmap = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    bitmap[table["word"].to_numpy(np.int64)] = table["bits"].to_numpy(np.int64).view(np.uint64)
+    def join(key: tuple, table: pa.Table) -> pa.Table:
+        own = np.zeros(_CHUNK, np.uint64)
+        own[table.column("word").to_numpy() % _CHUNK] = table.column("bits").to_numpy().view(np.uint64)
+        return pa.table([pa.array([key[0].as_py()], pa.int64()), pa.array([own.tobytes()])], ["chunk", "bits"])
+
+    chunks = (map_batches(rows.select(F.col(key), (F.col(at) if at else F.lit(0)).cast("long")), words,
+                          "word long, bits long")
+              .groupBy("word").agg(F.bit_or("bits").alias("bits"))
+              .groupBy(F.floor(F.col("word") / _CHUNK).alias("chunk")).applyInArrow(join, "chunk long, bits binary"))
+    bitmap = np.zeros((1 << (_FILTER_BITS - 6)) // _CHUNK * _CHUNK, np.uint64)
+    for row in chunks.toLocalIterator():  # a few hundred chunks at most
+        bitmap[row["chunk"] * _CHUNK:(row["chunk"] + 1) * _CHUNK] = np.frombuffer(row["bits"], np.uint64)
     return bitmap
 
 
