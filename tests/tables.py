@@ -1,4 +1,4 @@
-"""Builders for small warehouse tables used by the tests (all rows made up)."""
+"""Builders for small warehouse tables used by the tests (rows made up, one case taken over from a worked example)."""
 
 from __future__ import annotations
 

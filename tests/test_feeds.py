@@ -257,3 +257,28 @@ def test_raw_feed_json_files_read_as_snapshots(spark):
         ("Barcelona", 3.5), ("Draw", 3.4), ("Real Madrid", 2.1)]
     again = odds_feed.read_feed_files(spark, folder, fmt="json").select("event_id", "fetched_at").collect()
     assert sorted(map(tuple, again)) == sorted((r["event_id"], r["fetched_at"]) for r in rows)
+
+
+def test_result_columns_are_found_by_name(spark):
+    lines = [
+        ("a_2021-2022.csv", 1, 'HomeTeam,"AwayTeam",FTHG,FTAG,Date,Referee'),
+        ("a_2021-2022.csv", 2, '"Town, The",Rovers,99999,2,05/08/2021,Smith'),
+        ("a_2021-2022.csv", 3, "NA,Rovers,1,2,05/08/2021,Smith"),
+        ("b_2021-2022.csv", 1, "Date,HomeTeam,AwayTeam,FTHG"),
+        ("b_2021-2022.csv", 2, "05/08/2021,Town,Rovers,1"),
+    ]
+    df = spark.createDataFrame(lines, SCHEMAS["result_csv_lines"])
+    rows = [tuple(r) for r in rcsv.parse_lines(df).collect()]
+    assert rows == [("a_2021-2022.csv", 2, "05/08/2021", "Town, The", "Rovers", 99999, 2)]
+    empty = {t: spark.createDataFrame([], SCHEMAS[t]) for t in ("fixtures", "leagues", "teams")}
+    merged = wops.results_backfill(df, empty["fixtures"], empty["leagues"], empty["teams"])["fixtures"].collect()
+    assert [(r["home_score"], r["away_score"]) for r in merged] == [(None, 2)]
+
+
+def test_new_teams_get_unique_keys(spark):
+    teams = spark.createDataFrame([(1, "old_town", "OLD TOWN", None, None, None)], SCHEMAS["teams"])
+    names = spark.createDataFrame([("Zed Town",), ("ZED TOWN",), ("Old Town",), ("New",)], "name string")
+    added = wops.added_teams(wops.ensure_teams_by_name(names, teams), teams, wops.DEFAULT_AS_OF).collect()
+    keys = {r["name"]: r["external_id"] for r in added}
+    assert keys["New"] == "new" and keys["ZED TOWN"] == "zed_town"
+    assert len({*keys.values(), "old_town"}) == 5 and len({r["team_id"] for r in added}) == 4

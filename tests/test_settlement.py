@@ -179,3 +179,12 @@ def test_alert_outbox_texts(spark):
     later = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     empty = [r["text"] for r in reports.alert_outbox(spark, ledger, fx, teams, later).collect() if r["kind"] == "report"]
     assert len(empty) == 1 and "no settled bets" in empty[0]
+
+
+def test_a_bet_without_fixture_is_an_error(spark):
+    fixtures = fixtures_df(spark, [(2, "m2", KICKOFF, "finished", 1, 0)])
+    markets = markets_df(spark, [(10, "h2h")])
+    bets = bets_df(spark, [(1, 99, 10, "Home", "2.00", "10.00", "pending"), (2, 99, 10, "Home", "2.00", "10.00", "won")])
+    out = {r["bet_id"]: r for r in settlement.settle_ledger(bets, fixtures, markets, quotes_df(spark, []), AS_OF).collect()}
+    assert (out[1]["status"], out[1]["error_reason"]) == ("pending", "missing_fixture")
+    assert (out[2]["status"], out[2]["error_reason"]) == ("won", None)

@@ -105,3 +105,15 @@ def test_backfill_counts_equal_accepted_lines(wh):
     for _, lg in leagues.iterrows():
         assert got[lg["league_id"]] == int((codes == lg["csv_code"]).sum())
     assert got[None] == len(accepted)
+
+
+def test_margin_survives_prices_of_zero(spark):
+    from tests.tables import T0, markets_df, quotes_df
+    from touchline.operators.market_stats import bookmaker_margin
+    from touchline.sources.warehouse import SCHEMAS
+
+    quotes = quotes_df(spark, [(i, m, 5, 1, s, o, False, T0) for i, (m, s, o) in enumerate([
+        (1, "A", "2.00"), (1, "Draw", "4.00"), (1, "B", "4.00"),
+        (2, "A", "0.00"), (2, "Draw", "4.00"), (2, "B", "4.00")])])
+    rows = bookmaker_margin(quotes, spark.createDataFrame([], SCHEMAS["bookmakers"]), markets_df(spark, [(1, "h2h")]))
+    assert [tuple(r) for r in rows.collect()] == [(None, "h2h", 1, 0.0)]

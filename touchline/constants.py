@@ -38,10 +38,6 @@ HOME_SELECTIONS = ("home", "h", "1")
 AWAY_SELECTIONS = ("away", "a", "2")
 DRAW_SELECTIONS = ("draw", "d", "x")
 
-# The two result-file header layouts.
-RESULT_HEADER_MAIN = "Div,Date,Time,HomeTeam,AwayTeam,FTHG,FTAG,FTR,HTHG,HTAG"
-RESULT_HEADER_EXTRA = "Country,League,Season,Date,Time,Home,Away,HG,AG,Res"
-
 # Season start years covered by the result files.
 RESULT_SEASONS = (2021, 2022, 2023)
 

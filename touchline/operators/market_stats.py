@@ -58,7 +58,7 @@ def bookmaker_margin(quotes: DataFrame, bookmakers: DataFrame, markets: DataFram
             .groupBy("match_id", "bookmaker_id", "market_id", "market", "needed", "point", "fetched_at")
             .agg(F.count_distinct("selection").alias("n_sel"),
                  F.min("odds_decimal").alias("min_odds"),
-                 F.sum(F.lit(1.0) / F.col("odds_decimal").cast("double")).alias("inv_sum")))
+                 F.sum(F.try_divide(F.lit(1.0), F.col("odds_decimal").cast("double"))).alias("inv_sum")))
     complete = sets.filter((F.col("n_sel") == F.col("needed")) & (F.col("min_odds") > 1))
     return (complete.join(_bookmaker_keys(bookmakers), "bookmaker_id", "left")
             .groupBy("bookmaker", "market")
@@ -66,13 +66,20 @@ def bookmaker_margin(quotes: DataFrame, bookmakers: DataFrame, markets: DataFram
 
 
 def _with_kickoff(quotes: DataFrame, fixtures: DataFrame) -> DataFrame:
-    return quotes.join(fixtures.select("match_id", "kickoff"), "match_id")
+    """Quotes with their fixture's kick-off, dealt out by the full price key.
+
+    The join deals quotes out by match, and later steps would reuse that and
+    leave a match with a tenth of all quotes to one task.
+    """
+    return (quotes.join(fixtures.select("match_id", "kickoff"), "match_id")
+            .withColumn("sel_key", F.lower("selection"))
+            .repartition("match_id", "bookmaker_id", "market_id", "sel_key", "point"))
 
 
 def odds_movement(quotes: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Opening and last pre-kick-off price per price key, and the move in percent."""
     pre = _with_kickoff(quotes, fixtures).filter(F.col("fetched_at") <= F.col("kickoff"))
-    grouped = pre.groupBy(*PRICE_KEY).agg(
+    grouped = pre.groupBy("sel_key", *PRICE_KEY).agg(
         F.count(F.lit(1)).alias("quotes"),
         F.min_by("odds_decimal", F.struct("fetched_at", F.bitwise_not("quote_id"))).alias("opening_odds"),
         F.max_by("odds_decimal", F.struct("fetched_at", "quote_id")).alias("closing_odds"))
@@ -85,7 +92,7 @@ def mark_closing_lines(quotes: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Flag the last quote at or before kick-off of each price key (selection
     compared case-insensitively, line null-safe); ties go to the larger quote_id.
     Stored flags are ignored."""
-    q = _with_kickoff(quotes, fixtures).withColumn("sel_key", F.lower("selection"))
+    q = _with_kickoff(quotes, fixtures)
     w = Window.partitionBy("match_id", "bookmaker_id", "market_id", "sel_key", "point")
     candidate = F.when(F.col("fetched_at") <= F.col("kickoff"), F.struct("fetched_at", "quote_id"))
     winner = F.max(candidate).over(w)

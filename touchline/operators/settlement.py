@@ -100,14 +100,23 @@ def grade_bets(ledger: DataFrame, fixtures: DataFrame, markets: DataFrame) -> Da
 
 
 def _error_reason() -> F.Column:
-    return (F.when(F.col("home_score").isNull() | F.col("away_score").isNull(), F.lit("missing_score"))
+    return (F.when(~F.col("fixture_known"), F.lit("missing_fixture"))
+            .when(F.col("home_score").isNull() | F.col("away_score").isNull(), F.lit("missing_score"))
             .when(~F.col("market_known"), F.lit("unknown_market")))
 
 
 def settlement_outcomes(ledger: DataFrame, fixtures: DataFrame, markets: DataFrame,
-                        as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Settleable bets with their outcome (won, lost, void or error) and reason."""
-    bets = _with_market_kind(settleable_bets(ledger, fixtures, as_of), markets)
+                        as_of: _dt.datetime = DEFAULT_AS_OF, all_fixtures: bool = True) -> DataFrame:
+    """Settleable bets with their outcome (won, lost, void or error) and reason.
+
+    Pending bets on fixtures that are not in ``fixtures`` are errors too, unless
+    ``all_fixtures`` says that it holds only some of them.
+    """
+    lost = (ledger.filter(F.col("status") == "pending").join(fixtures.select("match_id"), "match_id", "left_anti")
+            .withColumn("fixture_known", F.lit(False)))
+    found = settleable_bets(ledger, fixtures, as_of).withColumn("fixture_known", F.lit(True))
+    bets = found.unionByName(lost, allowMissingColumns=True) if all_fixtures else found
+    bets = _with_market_kind(bets, markets)
     graded = grade_rows(bets).withColumn("error_reason", _error_reason())
     return graded.withColumn("outcome", F.when(F.col("error_reason").isNotNull(), F.lit("error"))
                              .otherwise(F.col("grade")))
@@ -124,17 +133,18 @@ def settlement_counts(spark: SparkSession, ledger: DataFrame, fixtures: DataFram
 
 
 def settle_ledger(ledger: DataFrame, fixtures: DataFrame, markets: DataFrame, quotes: DataFrame,
-                  as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: _dt.datetime = DEFAULT_AS_OF, all_fixtures: bool = True) -> DataFrame:
     """The whole ledger after one settlement run, with every ledger column kept.
 
     Graded bets get status, pnl, settled_at = as_of, closing odds and CLV. A bet
-    that cannot be graded (missing score or unknown market) stays pending with
+    that cannot be graded (missing fixture, missing score or unknown market) stays pending with
     ``error_reason`` set and affects no other bet. Settled bets are no longer
     pending, so a rerun settles nothing twice.
     """
-    outcomes = settlement_outcomes(ledger, fixtures, markets, as_of).select(
+    outcomes = settlement_outcomes(ledger, fixtures, markets, as_of, all_fixtures).select(
         "bet_id", "outcome", F.col("new_pnl"), "error_reason")
-    clv = closing_line_value(ledger, quotes).select(
+    graded = ledger.join(outcomes.filter("error_reason is null").select("bet_id"), "bet_id", "left_semi")
+    clv = closing_line_value(graded, quotes).select(
         "bet_id", F.col("closing_odds").alias("new_closing"), F.col("clv").alias("new_clv"))
     joined = ledger.join(outcomes, "bet_id", "left").join(clv, "bet_id", "left")
     settled = F.col("outcome").isin("won", "lost", "void")

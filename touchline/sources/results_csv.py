@@ -1,10 +1,8 @@
 """Historical result files, landed as a table of lines.
 
 Each ``source_file`` is one CSV file (``{csv_code}_{yyyy}-{yyyy}.csv``); line 1
-is its header. Two header layouts exist, so files are grouped by layout and
-each group is parsed with its own column names (one CSV read over mixed
-headers would map columns by position). Quoted fields are handled by Spark's
-own CSV parser (``from_csv``).
+is its header. Files name their columns in one of two ways, and may order them
+freely or have more, so every file's columns are found by its own header.
 """
 
 from __future__ import annotations
@@ -12,27 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.constants import RESULT_HEADER_EXTRA, RESULT_HEADER_MAIN
 from touchline.functions.dates import parse_result_date
 
-# Column mapping per layout: date, home, away, home goals, away goals.
-LAYOUTS = {
-    "main": (RESULT_HEADER_MAIN, ("Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG")),
-    "extra": (RESULT_HEADER_EXTRA, ("Date", "Home", "Away", "HG", "AG")),
-}
+# Column names per layout: date, home, away, home goals, away goals.
+LAYOUTS = (
+    ("Date", "HomeTeam", "AwayTeam", "FTHG", "FTAG"),
+    ("Date", "Home", "Away", "HG", "AG"),
+)
 
 NULL_TOKENS = ("", "NA", "-")
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """(source_file, layout) for every file; layout is null for unknown headers."""
-    header = F.trim(F.col("line"))
-    layout = F.lit(None).cast("string")
-    for name, (text, _) in reversed(list(LAYOUTS.items())):
-        layout = F.when(header == text, F.lit(name)).otherwise(layout)
-    return (lines.filter(F.col("line_no") == 1)
-            .select("source_file", layout.alias("layout"))
-            .groupBy("source_file").agg(F.max("layout").alias("layout")))
+def fields(line: Column) -> Column:
+    """Fields of a CSV line, split on commas outside double quotes, without those quotes and outer blanks."""
+    parts = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    return F.transform(parts, lambda f: F.trim(F.regexp_replace(F.trim(f), r'^"([^"]*)"$', "$1")))
+
+
+def result_columns(header: Column) -> Column:
+    """Positions (from 1) of date, home, away, home goals and away goals in a header line; null if it has neither set."""
+    names = fields(F.regexp_replace(header, "^\ufeff", ""))
+    return F.coalesce(*[
+        F.when(F.size(F.array_except(F.array(*map(F.lit, layout)), names)) == 0,
+               F.array(*[F.array_position(names, c) for c in layout])) for layout in LAYOUTS])
 
 
 def _goal(c: Column) -> Column:
@@ -46,31 +46,24 @@ def _clean_text(c: Column, null_tokens: tuple[str, ...]) -> Column:
     return F.when(~t.isin(*null_tokens), t)
 
 
-def parse_lines(lines: DataFrame, text_null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
+def parse_lines(lines: DataFrame, text_null_tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Parse data lines of both layouts into string-typed rows.
 
     Columns: source_file, line_no, date_text, home_team, away_team,
     home_goals, away_goals. Lines lacking a home team, away team or date after
-    trimming are dropped; files with an unknown header give nothing. Goals
-    read ``NA``, ``-`` and empty as null; ``text_null_tokens`` says which
-    values of the date and team fields count as missing.
+    trimming are dropped; files whose header has neither set of columns give
+    nothing. ``text_null_tokens`` says which values of the date and team fields
+    count as missing; goals that are not whole numbers are null.
     """
-    layouts = file_layouts(lines)
-    data = lines.filter(F.col("line_no") > 1).join(layouts, "source_file")
-    parts = []
-    for name, (header, (date_c, home_c, away_c, hg_c, ag_c)) in LAYOUTS.items():
-        ddl = ", ".join(f"`{c}` STRING" for c in header.split(","))
-        rec = F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE"})
-        parsed = data.filter(F.col("layout") == name).select(
-            "source_file", "line_no", rec.alias("r"))
-        parts.append(parsed.select(
-            "source_file", "line_no",
-            _clean_text(F.col(f"r.{date_c}"), text_null_tokens).alias("date_text"),
-            _clean_text(F.col(f"r.{home_c}"), text_null_tokens).alias("home_team"),
-            _clean_text(F.col(f"r.{away_c}"), text_null_tokens).alias("away_team"),
-            _goal(F.col(f"r.{hg_c}")).alias("home_goals"),
-            _goal(F.col(f"r.{ag_c}")).alias("away_goals")))
-    out = parts[0].unionByName(parts[1])
+    headers = (lines.filter("line_no = 1").groupBy("source_file").agg(F.max("line").alias("header"))
+               .select("source_file", result_columns(F.col("header")).alias("at")).filter("at is not null"))
+    rows = (lines.filter("line_no > 1").join(headers, "source_file")
+            .select("source_file", "line_no", "at", fields(F.col("line")).alias("f")))
+    date, home, away, home_goals, away_goals = (F.get("f", F.col("at")[k].cast("int") - 1) for k in range(5))
+    out = rows.select(
+        "source_file", "line_no", _clean_text(date, text_null_tokens).alias("date_text"),
+        _clean_text(home, text_null_tokens).alias("home_team"), _clean_text(away, text_null_tokens).alias("away_team"),
+        _goal(home_goals).alias("home_goals"), _goal(away_goals).alias("away_goals"))
     return out.filter(F.col("date_text").isNotNull() & F.col("home_team").isNotNull()
                       & F.col("away_team").isNotNull())
 
