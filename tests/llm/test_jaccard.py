@@ -61,3 +61,10 @@ def test_prefix_is_shortened_until_the_recall_is_reached():
     length = prefix_length(0.8, 16, 8, 0.998)
     assert 1 - (1 - 0.8 ** length) ** 16 >= 0.998 > 1 - (1 - 0.8 ** (length + 1)) ** 16
     assert prefix_length(0.99, 16, 8, 0.9) == 8 and np.isclose(0.8 ** 5, 0.32768)
+
+
+def test_forest_keeps_components_and_drops_needless_edges():
+    edges = [(1, 2), (2, 3), (1, 3), (4, 5), (3, 3), (5, 4), (3, 5)]
+    forest, small = jaccard.Forest(), jaccard.Forest(limit=2)
+    assert [e for e in edges if forest.connects(*e)] == [(1, 2), (2, 3), (4, 5), (3, 5)]
+    assert {(1, 2), (2, 3), (4, 5), (3, 5)} <= {e for e in edges if small.connects(*e)}

@@ -19,6 +19,8 @@ DEPTH, TREES, RECALL = 8, 16, 0.998
 # Documents compared at once; larger families are compared block by block.
 BLOCK = 1024
 _CACHED_WORDS = 700_000
+# Texts whose connections a task remembers at a time.
+_KNOWN_TEXTS = 1_000_000
 
 
 def prefix_length(similarity: float, trees: int, depth: int, recall: float) -> int:
@@ -108,6 +110,27 @@ def _tree_rows(texts: DataFrame, prefix: int) -> DataFrame:
     return map_batches(texts.select("key", "signature"), run, "place long, key long, sketch binary")
 
 
+class Forest:
+    """Passes on only the edges that connect what the ones before did not, so a cluster's many links become few."""
+
+    def __init__(self, limit: int = _KNOWN_TEXTS):
+        self._limit, self._parent = limit, {}
+
+    def _root(self, node: int) -> int:
+        parent = self._parent
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    def connects(self, a: int, b: int) -> bool:
+        """Whether the edge is needed. Beyond the limit all is forgotten, which only lets more edges pass."""
+        if len(self._parent) > self._limit:
+            self._parent.clear()
+        a, b = self._root(a), self._root(b)
+        self._parent[b] = a
+        return a != b
+
+
 def _links_by_leaders(rows: DataFrame, similarity: float) -> DataFrame:
     """Edges that connect, within each prefix, all texts that may be similar.
 
@@ -116,15 +139,15 @@ def _links_by_leaders(rows: DataFrame, similarity: float) -> DataFrame:
     the triangle inequality, so if two texts are similar, each is at least
     loosely similar to the leader of the other; a text is therefore linked to
     every leader it is loosely similar to. Only leaders are kept in memory, and
-    a prefix gives about one edge per text, not one per pair.
+    a task gives about one edge per text, not one per pair or prefix.
     """
     close = 1 - (1 - similarity) * 0.75
     loose = 1 - (1 - similarity) - (1 - close) - 0.2  # less what estimates from 128 values may be off by
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, leaders, keys = None, None, []
+        place, leaders, keys, forest = None, None, [], Forest()
         for batch in batches:
-            places, own = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            places, own = batch.column(0).to_numpy(), batch.column(1).to_pylist()
             same = places[1:] == places[:-1]
             # A row matters if its prefix occurs before or after it.
             needed = np.concatenate([[places[0] == place], same]) | np.concatenate([same, [True]])
@@ -135,7 +158,7 @@ def _links_by_leaders(rows: DataFrame, similarity: float) -> DataFrame:
                     place, leaders, keys = places[i], sketch[None, :].copy(), [own[i]]
                     continue
                 alike = (leaders[:len(keys)] == sketch).mean(axis=1)
-                out += [(own[i], keys[k]) for k in np.flatnonzero(alike >= loose)]
+                out += [(own[i], keys[k]) for k in np.flatnonzero(alike >= loose) if forest.connects(own[i], keys[k])]
                 if alike.max() < close:
                     if len(keys) == len(leaders):
                         leaders = np.concatenate([leaders, np.zeros_like(leaders)])
@@ -251,7 +274,7 @@ def _classes(docs: DataFrame, words: int, similarity: float) -> DataFrame:
              .agg(F.min(F.struct("key", "signature")).alias("first"), F.count(F.lit(1)).alias("copies"))
              .select("digest", "first.key", "first.signature", "copies"))
     texts = work_table(texts, "near_duplicates", "texts")
-    maybe = _links_by_leaders(_tree_rows(texts, prefix), similarity).distinct()
+    maybe = work_table(_links_by_leaders(_tree_rows(texts, prefix), similarity), "near_duplicates", "maybe")
     families = connected_components(maybe.select(F.lit(0).alias("grp"), "a", "b"))
     members = texts.join(families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
     found = work_table(_verify(docs, members.select("key", "copies", "family"), words, similarity),
