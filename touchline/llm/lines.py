@@ -2,65 +2,81 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.frames import row_key
 
-# Shortest run of lines that counts as repeated.
+# Shortest run of lines that counts as repeated, and the words that make a shorter one count too.
 RUN_LINES = 3
+RUN_WORDS = 50
+# A word; in scripts written without spaces (Thai, Lao, kana, Han), two characters.
+WORD = r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]{1,2}|[^\s\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]+"
 
 
-def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
+def _windows(size: int, least_words: int = 0) -> Column:
+    """All windows of ``size`` lines that hold ``least_words`` words or more."""
+    def counts(start: Column) -> Column:
+        fits = start + size - 1 <= F.size("hashes")
+        if not least_words:
+            return fits
+        return fits & (F.aggregate(F.slice("words", start, size), F.lit(0), lambda n, x: n + x) >= least_words)
+
+    return F.transform(
+        F.filter(F.transform("hashes", lambda x, i: i + 1), counts),
+        lambda i: F.struct(
+            F.array_min(F.slice("hashes", i, size)).alias("fingerprint"),
+            F.xxhash64(F.slice("hashes", i, size), F.lit(1)).alias("content"),
+            i.alias("start"), F.slice("numbers", i, size).alias("numbers")))
+
+
+def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
     """Where ``docs`` (doc_id, text) repeat earlier runs: key (see ``row_key``) and ``repeated``, line numbers from 0.
 
-    Winnowing: of every ``run_lines`` consecutive lines the one with the least
-    hash is a fingerprint, so two equal runs share one. Fingerprints that occur
+    Winnowing: a window is ``run_lines`` consecutive lines, or fewer that hold
+    ``run_words`` words or more. The line with the least hash is its
+    fingerprint, so two equal windows share one. Fingerprints that occur
     at two positions or more are joined with their positions, and the match is
-    extended both ways: every window of ``run_lines`` lines around the position
-    is compared with the windows around the others. All but the first of equal
-    windows, in order of doc_id, are repeated, and together they make up the
-    longest matching runs.
+    extended both ways: every window around the position is compared with the
+    windows around the others. All but the first of equal windows, in order of
+    doc_id, are repeated, and together they make up the longest matching runs.
     """
     lines = (docs.filter("text is not null")
              .select("doc_id", row_key("doc_id", "text").alias("key"),
                      F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("text"))),
                               lambda x: F.trim(F.translate(x["text"], "\t\r\x0b\x0c", "    ")) != "").alias("lines"))
-             .filter(F.size("lines") >= run_lines)
              .select("doc_id", "key", F.transform("lines", lambda x: x["line"]).alias("numbers"),
-                     F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("hashes"))
+                     F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("hashes"),
+                     F.transform("lines", lambda x: F.regexp_count(x["text"], F.lit(WORD))).alias("words"))
              .dropDuplicates(["key"]))
-    window = F.transform(
-        F.sequence(F.lit(1), F.size("hashes") - run_lines + 1),
-        lambda i: F.struct(
-            F.array_min(F.slice("hashes", i, run_lines)).alias("fingerprint"),
-            F.xxhash64(F.slice("hashes", i, run_lines), F.lit(1)).alias("content"),
-            i.alias("start"), F.slice("numbers", i, run_lines).alias("numbers")))
+    windows = F.concat(_windows(run_lines), *[_windows(n, run_words) for n in range(1, run_lines)])
     # One row per fingerprint and document, with the windows it was chosen in.
-    chosen = (lines.select("doc_id", "key", F.explode(window).alias("w"))
+    chosen = (lines.select("doc_id", "key", F.explode(windows).alias("w"))
               .groupBy("doc_id", "key", F.col("w.fingerprint").alias("fingerprint"))
               .agg(F.collect_list("w").alias("around")))
     shared = (chosen.groupBy("fingerprint").agg(F.sum(F.size("around")).alias("n")).filter("n > 1").select("fingerprint"))
     around = (chosen.join(shared, "fingerprint").select("doc_id", "key", F.explode("around").alias("w"))
               .select(F.struct("doc_id", "key", "w.start").alias("at"), "w.content", "w.numbers"))
     first = around.groupBy("content").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    again = (F.col("at.key") != F.col("first.key")) | (F.col("at.start") >= F.col("first.start") + run_lines)
+    again = (F.col("at.key") != F.col("first.key")) | (F.col("at.start") >= F.col("first.start") + F.size("numbers"))
     return (around.join(first.drop("n"), "content").filter(again)
             .select(F.col("at.key").alias("key"), F.explode("numbers").alias("line"))
             .groupBy("key").agg(F.collect_set("line").alias("repeated")))
 
 
-def remove_repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
-    """``docs`` (doc_id, text and any others) without later copies of runs of ``run_lines`` lines or more.
+def remove_repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
+    """``docs`` (doc_id, text and any others) without later copies of long runs of lines.
 
-    The first copy stays, in order of doc_id and then of place; null ids come
-    first. Lines without words are neither compared nor deleted. Of a run that
-    overlaps its own copy, the first ``run_lines`` lines stay. A document may
+    A run is long with ``run_lines`` lines or with ``run_words`` words, so a
+    single long line counts, and so does a document of one line. The first copy
+    stays, in order of doc_id and then of place; null ids come first. Lines
+    without words are neither compared nor deleted. Of a run that overlaps its
+    own copy, the first lines that make a long run stay. A document may
     end up empty but never goes. Null and empty texts stay as they are.
     Repeated rows count as one document and change alike. Only built-in
     functions run, so no text leaves the JVM.
     """
-    marks = repeated_lines(docs, run_lines).withColumnRenamed("key", "_key")
+    marks = repeated_lines(docs, run_lines, run_words).withColumnRenamed("key", "_key")
     rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("_key"))
     left = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("repeated", i)), "\n")
     text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(left)
