@@ -25,21 +25,18 @@ def _windows(size: int, least_words: int = 0) -> Column:
     return F.transform(
         F.filter(F.transform("hashes", lambda x, i: i + 1), counts),
         lambda i: F.struct(
-            F.array_min(F.slice("hashes", i, size)).alias("fingerprint"),
+            F.array_min(F.slice("places", i, size)).alias("place"),
             F.xxhash64(F.slice("hashes", i, size), F.lit(1)).alias("content"),
             i.alias("start"), F.slice("numbers", i, size).alias("numbers")))
 
 
-def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
-    """Where ``docs`` (doc_id, text) repeat earlier runs: key (see ``row_key``) and ``repeated``, line numbers from 0.
+def shared_places(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
+    """Lines whose fingerprint is chosen at two places or more: doc_id, key (see ``row_key``), place and windows ``around``.
 
     Winnowing: a window is ``run_lines`` consecutive lines, or fewer that hold
-    ``run_words`` words or more. The line with the least hash is its
-    fingerprint, so two equal windows share one. Fingerprints that occur
-    at two positions or more are joined with their positions, and the match is
-    extended both ways: every window around the position is compared with the
-    windows around the others. All but the first of equal windows, in order of
-    doc_id, are repeated, and together they make up the longest matching runs.
+    ``run_words`` words or more. The hash of its least line is its fingerprint,
+    so equal windows choose equal lines. Each chosen line is one row, however
+    many windows choose it.
     """
     lines = (docs.filter("text is not null")
              .select("doc_id", row_key("doc_id", "text").alias("key"),
@@ -49,13 +46,25 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int =
                      F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("hashes"),
                      F.transform("lines", lambda x: F.regexp_count(x["text"], F.lit(WORD))).alias("words"))
              .dropDuplicates(["key"]))
+    lines = lines.withColumn("places", F.transform("hashes", lambda x, i: F.struct(x.alias("hash"), i.alias("line"))))
     windows = F.concat(_windows(run_lines), *[_windows(n, run_words) for n in range(1, run_lines)])
-    # One row per fingerprint and document, with the windows it was chosen in.
     chosen = (lines.select("doc_id", "key", F.explode(windows).alias("w"))
-              .groupBy("doc_id", "key", F.col("w.fingerprint").alias("fingerprint"))
-              .agg(F.collect_list("w").alias("around")))
-    shared = (chosen.groupBy("fingerprint").agg(F.sum(F.size("around")).alias("n")).filter("n > 1").select("fingerprint"))
-    around = (chosen.join(shared, "fingerprint").select("doc_id", "key", F.explode("around").alias("w"))
+              .groupBy("doc_id", "key", F.col("w.place").alias("place"))
+              .agg(F.collect_list(F.struct("w.content", "w.start", "w.numbers")).alias("around"))
+              .withColumn("fingerprint", F.col("place.hash")))
+    shared = chosen.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("fingerprint")
+    return chosen.join(shared, "fingerprint").select("doc_id", "key", F.col("place.line").alias("place"), "around")
+
+
+def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
+    """Where ``docs`` (doc_id, text) repeat earlier runs: key (see ``row_key``) and ``repeated``, line numbers from 0.
+
+    Matches are extended both ways from the shared places: every window around
+    one is compared with the windows around the others. All but the first of
+    equal windows, in order of doc_id, are repeated, and together they make up
+    the longest matching runs.
+    """
+    around = (shared_places(docs, run_lines, run_words).select("doc_id", "key", F.explode("around").alias("w"))
               .select(F.struct("doc_id", "key", "w.start").alias("at"), "w.content", "w.numbers"))
     first = around.groupBy("content").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     again = (F.col("at.key") != F.col("first.key")) | (F.col("at.start") >= F.col("first.start") + F.size("numbers"))
