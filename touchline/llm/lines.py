@@ -14,6 +14,13 @@ RUN_WORDS = 50
 WORD = r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]{1,2}|[^\s\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]+"
 
 
+def _count_words(text: Column) -> Column:
+    """Words of a line. Single spaces are counted where they tell the number, which is much faster than ``WORD``."""
+    spaced = (F.octet_length(text) * 4 < F.char_length(text) * 5) & ~F.contains(text, F.lit("  ")) & ~F.contains(text, F.lit("\t"))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    return F.when(spaced, spaces + 1).otherwise(F.regexp_count(text, F.lit(WORD)))
+
+
 def _windows(size: int, least_words: int = 0) -> Column:
     """All windows of ``size`` lines that hold ``least_words`` words or more."""
     def counts(start: Column) -> Column:
@@ -44,7 +51,7 @@ def shared_places(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int =
                               lambda x: F.trim(F.translate(x["text"], "\t\r\x0b\x0c", "    ")) != "").alias("lines"))
              .select("doc_id", "key", F.transform("lines", lambda x: x["line"]).alias("numbers"),
                      F.transform("lines", lambda x: F.xxhash64(x["text"])).alias("hashes"),
-                     F.transform("lines", lambda x: F.regexp_count(x["text"], F.lit(WORD))).alias("words"))
+                     F.transform("lines", lambda x: _count_words(x["text"])).alias("words"))
              .dropDuplicates(["key"]))
     lines = lines.withColumn("places", F.transform("hashes", lambda x, i: F.struct(x.alias("hash"), i.alias("line"))))
     windows = F.concat(_windows(run_lines), *[_windows(n, run_words) for n in range(1, run_lines)])
