@@ -4,7 +4,7 @@ import hashlib
 
 from pyspark.sql import functions as F
 
-from touchline.llm.warc import arc_records, read_arc, read_warc, write_warc
+from touchline.llm.warc import arc_records, damaged_records, read_arc, read_warc, write_warc
 from touchline.session import new_output_path
 
 V1 = b"URL IP-address Archive-date Content-type Archive-length\n"
@@ -46,6 +46,17 @@ def test_a_cut_off_record_ends_the_file():
     assert len(list(arc_records(_arc(1, [b"one", b"two"])[:-3]))) == 1
 
 
+def test_reading_goes_on_after_damaged_headers(spark):
+    # Deliberately corrupted for the test: a length that is no number, and a header with too few fields.
+    whole = _arc(1, [b"one", b"two\nlines", b"three", b"four"])
+    bad = whole.replace(b"text/html 9\n", b"text/html ?\n").replace(b"1.2.3.4 20040102030405 text/html 5\n", b"5\n")
+    assert [body for _, _, body in arc_records(bad)] == [b"one", b"four"]
+    no_version = whole.replace(b"text/plain ", b"text/plain x")
+    assert [body for _, _, body in arc_records(no_version)] == [b"one", b"two\nlines", b"three", b"four"]
+    files = spark.createDataFrame([("a", whole), ("b", bad[:-3] + b"\n")], "path string, content binary")
+    assert [tuple(r) for r in damaged_records(files).collect()] == [("b", 1)]
+
+
 def test_empty_table(spark):
     path = new_output_path(spark, "test", "warc")
     write_warc(read_arc(spark.createDataFrame([], "path string, content binary")), path, F.col("record_id"))

@@ -24,34 +24,62 @@ _WARC = ("record_type string, record_id string, refers_to string, uri string, da
          "payload binary, payload_digest string")
 
 
-def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+def arc_records(data: bytes, damaged: list[int] | None = None) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields by lower-case name, and body of each record of an ARC file.
 
     The file starts with a version block, whose last line names the fields of
     every header line after it: five in version 1, ten in version 2. The last
-    field is the length of the body. Cut-off records end the file.
+    field is the length of the body. After a header that cannot be read, or a
+    body that is cut off, reading goes on at the next line that is a header;
+    the offset of each such gap is added to ``damaged``.
     """
+    damaged = [] if damaged is None else damaged
     if data[:2] == b"\x1f\x8b":
         data = gzip.decompress(data)
-    at, names = 0, None
+    at, names, lost = 0, None, False
     while at < len(data):
         end = data.find(b"\n", at)
-        if end < 0:
-            return
-        if not (line := data[at:end].decode("latin-1").strip("\r")):
-            at = end + 1
-            continue
+        end = len(data) if end < 0 else end
+        line = data[at:end].decode("latin-1").strip("\r")
         values = line.split(" ")
-        if not values[-1].isdigit() or end + 1 + int(values[-1]) > len(data):
-            return
-        body = data[end + 1:end + 1 + int(values[-1])]
-        if names is None:  # the version block itself
+        stop = end + 1 + int(values[-1]) if re.fullmatch("[0-9]{1,18}", values[-1]) else len(data) + 1
+        body = data[end + 1:stop]
+        if not line:
+            stop = end + 1
+        elif names is None and stop <= len(data):  # the version block itself
             names = body.decode("latin-1").strip().split("\n")[-1].strip("\r").lower().split(" ")
-        elif len(values) >= len(names):
-            # Only the address may hold blanks.
-            extra = len(values) - len(names)
-            yield at, dict(zip(names, [" ".join(values[:extra + 1]), *values[extra + 1:]])), body
-        at = end + 1 + int(values[-1])
+        elif names is None and re.fullmatch("url .* archive-length", line.lower()):
+            names, stop = line.lower().split(" "), end + 1
+        elif names and stop <= len(data) and (field := _header(names, values)):
+            yield at, field, body
+            lost = False
+        else:
+            if not lost:
+                damaged.append(at)
+            lost, stop = True, end + 1
+        at = stop
+
+
+def _header(names: list[str], values: list[str]) -> dict[str, str] | None:
+    """Fields of a header line, or None if it is none. Only the address may hold blanks."""
+    extra = len(values) - len(names)
+    field = dict(zip(names, [" ".join(values[:extra + 1]), *values[extra + 1:]])) if extra >= 0 else {}
+    return field if re.fullmatch("[0-9]{4,14}", field.get("archive-date", "")) else None
+
+
+def damaged_records(files: DataFrame) -> DataFrame:
+    """Path of each ARC file with gaps, and how many it has; ``files`` as for ``read_arc``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1)):
+                gaps: list[int] = []
+                for _ in arc_records(content.as_py() or b"", gaps):
+                    pass
+                if gaps:
+                    yield pa.RecordBatch.from_pydict({"path": [path.as_py()], "damaged": [len(gaps)]})
+
+    return map_batches(files.select("path", "content"), run, "path string, damaged long")
 
 
 def _split_http(body: bytes) -> tuple[bytes, bytes]:
