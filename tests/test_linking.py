@@ -44,3 +44,11 @@ def test_team_alias_review_lists_only_fuzzy_and_unmatched(spark, sf001):
     assert {r["method"] for r in review.collect()} <= {"fuzzy", "unmatched"}
     expected = all_names.filter(F.col("method").isin("fuzzy", "unmatched"))
     assert review.exceptAll(expected).count() == 0 and expected.exceptAll(review).count() == 0
+
+
+def test_names_of_short_words_only_find_their_team(spark):
+    teams = spark.createDataFrame([(1, "QP Rangers", None), (2, "Leeds United", None)],
+                                  "team_id long, name string, short_name string")
+    feed = spark.createDataFrame([("f", "QP"), ("f", "ZZ")], "feed string, name string")
+    got = {r["feed_name"]: r["team_id"] for r in linking.match_team_names(feed, teams).collect()}
+    assert got == {"QP": 1, "ZZ": None}
