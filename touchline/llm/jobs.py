@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, huffman, jaccard, lines, packing, quality, repeats, topk, toxicity
+from touchline.llm import bpe, chat, huffman, jaccard, lines, packing, phrases, quality, repeats, search, topk, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -80,3 +80,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the highest whole-number inner product for every twentieth vector."""
     vectors = _table(spark, folder, "embeddings")
     return topk.top_k(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language whose words occur together most, against how often they occur apart."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark text best, to find benchmark texts that leaked into the corpus."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations for training, read them back, and report digests of their turns and of the learned texts."""
+    back = chat.read_conversations(chat.format_conversations(conversations))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.col("chars").alias("formatted_chars"))
