@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,6 +23,11 @@ def sum_equal_rows(columns: list[np.ndarray], weights: np.ndarray) -> tuple[list
     return [c[starts] for c in columns], np.add.reduceat(weights[order], starts)
 
 
+def _compact(values: np.ndarray) -> np.ndarray:
+    """The same numbers (none negative) in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 @dataclass(frozen=True)
 class CountTransducer:
     """Minimal automaton whose paths spell phrases; the last arc of a path carries the phrase's count.
@@ -54,25 +61,34 @@ class CountTransducer:
             for c in columns[:depth]:
                 new[1:] |= c[1:] != c[:-1]
             bounds = [*np.flatnonzero(new).tolist(), len(values)]
-            arcs = np.rec.fromarrays([columns[depth], values])
+            arcs = np.zeros(len(values), [("label", "<i4"), ("target", "<i8")])
+            arcs["label"], arcs["target"] = columns[depth], values
+            data, width = arcs.tobytes(), arcs.itemsize
             finished: dict[bytes, int] = {}
-            reached = [finished.setdefault(arcs[i:j].tobytes(), len(finished)) for i, j in pairwise(bounds)]
+            reached = [finished.setdefault(data[i * width:j * width], len(finished)) for i, j in pairwise(bounds)]
             stored = np.frombuffer(b"".join(finished), arcs.dtype)
-            sizes = [len(state) // arcs.dtype.itemsize for state in finished]
-            starts.append(np.cumsum([0, *sizes], dtype=np.int32))
-            labels.append(stored["f0"].copy())
-            targets.append(stored["f1"].copy())
+            starts.append(_compact(np.cumsum([0, *map(len, finished)], dtype=np.int64) // width))
+            labels.append(_compact(stored["label"]))
+            targets.append(_compact(stored["target"]))
             columns, values = [c[bounds[:-1]] for c in columns[:depth]], np.array(reached, np.int64)
         return cls([words[i] for i in used], starts[::-1], labels[::-1], targets[::-1])
 
+    def to_bytes(self) -> bytes:
+        return zlib.compress(pickle.dumps(self), 1)
+
+    @staticmethod
+    def from_bytes(data: bytes) -> CountTransducer:
+        return pickle.loads(zlib.decompress(data))
+
     def phrases(self) -> tuple[list[np.ndarray], np.ndarray]:
         """All phrases in ascending order, as word positions, and their counts."""
         columns, state = [], np.zeros(min(1, len(self.words)), np.int64)
         for starts, labels, targets in zip(self.starts, self.labels, self.targets):
+            starts = starts.astype(np.int64)
             n = starts[state + 1] - starts[state]
             arc = np.arange(n.sum()) + np.repeat(starts[state] - (n.cumsum() - n), n)
-            columns = [np.repeat(c, n) for c in columns] + [labels[arc]]
-            state = targets[arc]
+            columns = [np.repeat(c, n) for c in columns] + [labels[arc].astype(np.int32)]
+            state = targets[arc].astype(np.int64)
         return columns, state
 
     def counts_of(self, phrases: list[list[str]]) -> np.ndarray:
@@ -80,34 +96,38 @@ class CountTransducer:
         place = {w: i for i, w in enumerate(self.words)}
         state = np.zeros(len(phrases), np.int64)
         for depth, (starts, labels, targets) in enumerate(zip(self.starts, self.labels, self.targets)):
-            arcs = np.repeat(np.arange(len(starts) - 1) << 32, np.diff(starts)) | labels
+            arcs = np.repeat(np.arange(len(starts) - 1) << 32, np.diff(starts.astype(np.int64))) | labels.astype(np.int64)
             wanted = state << 32 | np.array([place.get(p[depth], 0xFFFFFFFF) for p in phrases], np.int64)
             at = np.minimum(np.searchsorted(arcs, wanted), len(arcs) - 1)
-            state = np.where((state >= 0) & (arcs[at] == wanted), targets[at], -1)
+            state = np.where((state >= 0) & (arcs[at] == wanted), targets[at].astype(np.int64), -1)
         return np.maximum(state, 0)
 
 
-def union(transducers: Iterable[CountTransducer], arcs_at_once: int = 1 << 21) -> CountTransducer | None:
-    """One automaton with the summed counts of all, merged a few at a time to bound memory."""
+def union(transducers: Iterable[CountTransducer], least: int = 1, arcs_at_once: int = 1 << 21) -> CountTransducer:
+    """One automaton with the summed counts of all, without phrases below ``least``.
+
+    Automata are merged a few at a time, to bound memory.
+    """
     held, size = [], 0
     for t in transducers:
         held.append(t)
         size += len(t.targets[-1])
         if size > arcs_at_once and len(held) > 1:
-            held = [_merge(held)]
+            held = [_merge(held, 1)]
             size = len(held[0].targets[-1])
             arcs_at_once = max(arcs_at_once, 2 * size)
-    return _merge(held) if len(held) > 1 else held[0] if held else None
+    return _merge(held, least)
 
 
-def _merge(transducers: list[CountTransducer]) -> CountTransducer:
+def _merge(transducers: list[CountTransducer], least: int) -> CountTransducer:
     words = sorted(set().union(*[t.words for t in transducers]))
     place = {w: i for i, w in enumerate(words)}
     columns, counts = [], []
     for t in transducers:
         own, n = t.phrases()
-        to_all = np.array([place[w] for w in t.words], np.int32)
+        to_all = np.fromiter(map(place.__getitem__, t.words), np.int32, len(t.words))
         columns.append([to_all[c] for c in own])
         counts.append(n)
     rows, totals = sum_equal_rows([np.concatenate(c) for c in zip(*columns)], np.concatenate(counts))
-    return CountTransducer.build(words, rows, totals)
+    kept = totals >= least
+    return CountTransducer.build(words, [c[kept] for c in rows], totals[kept])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from itertools import count, groupby
 
@@ -118,7 +117,7 @@ def _shard_transducers(shards: DataFrame, size: int, ranges: int, known: np.ndar
                 rows = []
                 for place_, own in zip(found, np.split(order, first[1:])):
                     automaton = CountTransducer.build(words, [c[own] - 1 for c in columns], counts[own])
-                    rows.append((size, int(place_), pickle.dumps(automaton)))
+                    rows.append((size, int(place_), automaton.to_bytes()))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["size", "range", "automaton"])
 
@@ -134,13 +133,10 @@ def _united(parts: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (size, place), group in groupby(rows(batches), key=lambda r: r[:2]):
-            whole = union(pickle.loads(r[2]) for r in group)
-            columns, counts = whole.phrases()
-            kept = counts >= least
-            if kept.any():
-                whole = CountTransducer.build(whole.words, [c[kept] for c in columns], counts[kept])
-                yield pa.RecordBatch.from_pydict({"size": [size], "range": [place], "phrases": [int(kept.sum())],
-                                                  "automaton": [pickle.dumps(whole)]})
+            whole = union((CountTransducer.from_bytes(r[2]) for r in group), least)
+            if whole.words:
+                yield pa.RecordBatch.from_pydict({"size": [size], "range": [place], "phrases": [len(whole.phrases()[1])],
+                                                  "automaton": [whole.to_bytes()]})
 
     return map_batches(parts.repartition("size", "range").sortWithinPartitions("size", "range"), run,
                        "size long, range long, phrases long, automaton binary")
@@ -154,7 +150,7 @@ def _filter_of(united: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
-                automaton = pickle.loads(data.as_py())
+                automaton = CountTransducer.from_bytes(data.as_py())
                 hashes = _word_hashes(automaton.words)
                 slot = _phrase_hashes([hashes[c] for c in automaton.phrases()[0]]) >> np.uint64(64 - power)
                 yield pa.RecordBatch.from_arrays(
@@ -189,7 +185,7 @@ def _part_requests(united: DataFrame, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                automaton = pickle.loads(data.as_py())
+                automaton = CountTransducer.from_bytes(data.as_py())
                 columns, counts = automaton.phrases()
                 hashes, words = _word_hashes(automaton.words), np.array(automaton.words, object)
                 phrases = pa.array(list(map(list, zip(*[words[c] for c in columns]))), pa.list_(pa.string()))
@@ -211,7 +207,7 @@ def _look_up(requests: pa.Table, automata: pa.Table) -> pa.Table:
     """Compose the requested parts of one prefix range with its automaton."""
     found = np.zeros(requests.num_rows, np.int64)
     for data in automata["automaton"]:
-        found = pickle.loads(data.as_py()).counts_of(requests["part"].to_pylist())
+        found = CountTransducer.from_bytes(data.as_py()).counts_of(requests["part"].to_pylist())
     return requests.select(["phrase", "a", "cut", "is_rest"]).append_column("found", pa.array(found))
 
 
