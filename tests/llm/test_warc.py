@@ -57,6 +57,12 @@ def test_reading_goes_on_after_damaged_headers(spark):
     assert [tuple(r) for r in damaged_records(files).collect()] == [("b", 1)]
 
 
+def test_addresses_outside_ascii():
+    arc = _arc(1, [b"one"])
+    for address, want in ("http://x.org/é".encode(), "http://x.org/é"), ("http://x.org/é".encode("latin-1"), "http://x.org/é"):
+        assert [f["url"] for _, f, _ in arc_records(arc.replace(b"http://x.org/a b/0", address))] == [want]
+
+
 def test_empty_table(spark):
     path = new_output_path(spark, "test", "warc")
     write_warc(read_arc(spark.createDataFrame([], "path string, content binary")), path, F.col("record_id"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import map_batches
+from touchline.llm.frames import map_batches, work_table
 
 # Payloads of fewer bytes are always stored, however often they recur.
 REVISIT_BYTES = 1000
@@ -40,7 +40,7 @@ def arc_records(data: bytes, damaged: list[int] | None = None) -> Iterator[tuple
     while at < len(data):
         end = data.find(b"\n", at)
         end = len(data) if end < 0 else end
-        line = data[at:end].decode("latin-1").strip("\r")
+        line = _decoded(data[at:end]).strip("\r")
         values = line.split(" ")
         stop = end + 1 + int(values[-1]) if re.fullmatch("[0-9]{1,18}", values[-1]) else len(data) + 1
         body = data[end + 1:stop]
@@ -60,6 +60,14 @@ def arc_records(data: bytes, damaged: list[int] | None = None) -> Iterator[tuple
         at = stop
 
 
+def _decoded(line: bytes) -> str:
+    """A header line: UTF-8 where it is valid, as addresses often are, else Latin-1."""
+    try:
+        return line.decode()
+    except UnicodeDecodeError:
+        return line.decode("latin-1")
+
+
 def _header(names: list[str], values: list[str]) -> dict[str, str] | None:
     """Fields of a header line, or None if it is none. Only the address may hold blanks."""
     extra = len(values) - len(names)
@@ -131,12 +139,13 @@ def write_warc(records: DataFrame, path: str, prefer: Column, revisit_bytes: int
     records with their HTTP headers only. Equal values of ``prefer`` are told
     apart by the record's identifier.
     """
-    rows = records.withColumn("_order", F.struct(prefer.alias("by"), F.col("record_id").alias("id")))
-    long = F.octet_length("payload") >= revisit_bytes
-    kept = (rows.filter(long).groupBy("payload_digest").agg(F.max("_order").alias("kept"), F.count(F.lit(1)).alias("n"))
+    # Written once, so that the choice of the kept records reads no payloads and nothing is parsed again.
+    rows = work_table(records.withColumn("_order", F.struct(prefer.alias("by"), F.col("record_id").alias("id")))
+                      .withColumn("_long", F.octet_length("payload") >= revisit_bytes), "warc", "records")
+    kept = (rows.filter("_long").groupBy("payload_digest").agg(F.max("_order").alias("kept"), F.count(F.lit(1)).alias("n"))
             .filter("n > 1").select("payload_digest", "kept"))
     rows = rows.join(kept, "payload_digest", "left")
-    revisit = long & F.col("kept").isNotNull() & (F.col("kept.id") != F.col("record_id"))
+    revisit = F.col("_long") & F.col("kept").isNotNull() & (F.col("kept.id") != F.col("record_id"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     is_http = F.octet_length("head") > 0
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
