@@ -64,7 +64,7 @@ def shared_places(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int =
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
-    """Where ``docs`` (doc_id, text) repeat earlier runs: key (see ``row_key``) and ``repeated``, line numbers from 0.
+    """Where ``docs`` (doc_id, text) repeat earlier runs: key (see ``row_key``) and ``repeated``, ascending line numbers from 0.
 
     Matches are extended both ways from the shared places: every window around
     one is compared with the windows around the others. All but the first of
@@ -77,7 +77,13 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int =
     again = (F.col("at.key") != F.col("first.key")) | (F.col("at.start") >= F.col("first.start") + F.size("numbers"))
     return (around.join(first.drop("n"), "content").filter(again)
             .select(F.col("at.key").alias("key"), F.explode("numbers").alias("line"))
-            .groupBy("key").agg(F.collect_set("line").alias("repeated")))
+            .groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("repeated")))
+
+
+def _flags(numbers: Column) -> Column:
+    """An array that is true at each of the ascending ``numbers`` and false between them."""
+    return F.flatten(F.transform(numbers, lambda n, i: F.concat(
+        F.array_repeat(F.lit(False), n - F.coalesce(F.get(numbers, i - 1), F.lit(-1)) - 1), F.array(F.lit(True)))))
 
 
 def remove_repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES, run_words: int = RUN_WORDS) -> DataFrame:
@@ -94,6 +100,6 @@ def remove_repeated_runs(docs: DataFrame, run_lines: int = RUN_LINES, run_words:
     """
     marks = repeated_lines(docs, run_lines, run_words).withColumnRenamed("key", "_key")
     rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", "text").alias("_key"))
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("repeated", i)), "\n")
+    left = F.array_join(F.zip_with(F.split("row.text", "\n"), _flags(F.col("repeated")), lambda x, gone: F.when(gone, None).otherwise(x)), "\n")
     text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(left)
     return (rows.join(marks, "_key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*"))
