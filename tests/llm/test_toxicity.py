@@ -43,6 +43,7 @@ def test_unseen_texts_are_told_apart_and_neutral_mentions_pass(spark):
 def test_swapping_keeps_everything_else():
     assert swap_terms("Women, the womenfolk and a gay man", [("women", "men"), ("gay", "straight")]) == \
         "men, the womenfolk and a straight man"
+    assert swap_terms("muslım gırls, girlſ and WOMEN") == "muslım gırls, girlſ and men"
 
 
 def test_one_class_or_no_rows(spark):

@@ -61,12 +61,15 @@ def ngram_buckets(text: str) -> np.ndarray:
 
 
 def swap_terms(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> str:
-    """The text with every identity term replaced by the next of its group."""
+    """The text with every identity term replaced by the next of its group.
+
+    Words that match only by letters outside the terms, as ``muslım`` does, stay.
+    """
     following = {w: group[(i + 1) % len(group)] for group in terms for i, w in enumerate(group)}
     if not following:
         return text
     pattern = r"\b(?:" + "|".join(map(re.escape, sorted(following, key=len, reverse=True))) + r")\b"
-    return re.sub(pattern, lambda m: following[m[0].lower()], text, flags=re.IGNORECASE)
+    return re.sub(pattern, lambda m: following.get(m[0].lower(), m[0]), text, flags=re.IGNORECASE)
 
 
 def fit_logistic(x: np.ndarray, swapped: np.ndarray, y: np.ndarray, invariance: float,
