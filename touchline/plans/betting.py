@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import reports, settlement
+from touchline.operators import price_review, reports, settlement
 from touchline.session import new_output_path
 from touchline.sources.warehouse import Warehouse, write_table
 
@@ -28,6 +28,12 @@ def closing_line_value(spark: SparkSession, root: str) -> DataFrame:
     return settlement.closing_line_value(wh.bet_ledger, wh.odds_quotes)
 
 
+def bet_price_review(spark: SparkSession, root: str) -> DataFrame:
+    """Each bet's price against the best one on offer when it was placed and against the last before kick-off."""
+    wh = Warehouse(spark, root)
+    return price_review.review_prices(wh.bet_ledger, wh.odds_quotes, wh.fixtures, wh.teams, wh.markets)
+
+
 def settlement_counts(spark: SparkSession, root: str) -> DataFrame:
     """Won, lost, void and error counts of one settlement run."""
     wh = Warehouse(spark, root)
