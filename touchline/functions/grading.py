@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.constants import (AWAY_SELECTIONS, DRAW_SELECTIONS, HANDICAP_MARKETS, HOME_SELECTIONS,
                                  RESULT_MARKETS, TOTALS_MARKETS)
+from touchline.functions.outcomes import SIGNED_NUMBER, UNSIGNED_NUMBER, first_number
 
 # First unsigned decimal number in a selection, such as 2.5 in "over 2.5".
 LINE_PATTERN = r"(\d+\.?\d*)"
@@ -71,3 +72,20 @@ def profit(grade_col: Column, odds: Column, stake: Column) -> Column:
     return (F.when(grade_col == "won", won)
             .when(grade_col == "lost", -stake)
             .otherwise(F.lit(0))).cast("decimal(10,2)")
+
+
+def grade_by_book_rules(kind: Column, selection: Column, home: Column, away: Column) -> Column:
+    """won, lost or void as bookmakers settle: landing on the line is a push, and handicaps keep their sign.
+
+    ``selection`` is trimmed and lower-case. The side of a handicap is its first word.
+    """
+    h, a = home.cast("double"), away.cast("double")
+    side = F.regexp_extract(selection, r"^\S+", 0)
+    number = first_number(selection, SIGNED_NUMBER, 0.0)
+    goals = h + a - first_number(selection, UNSIGNED_NUMBER, 2.5)
+    margin = (F.when((kind == "totals") & selection.contains("over"), goals)
+              .when((kind == "totals") & selection.contains("under"), -goals)
+              .when((kind == "handicap") & side.isin("home", "h"), h + number - a)
+              .when((kind == "handicap") & side.isin("away", "a"), a + number - h))
+    return (F.when(kind == "result", grade(kind, selection, home, away, F.lit(None).cast("double")))
+            .when(margin > 0, "won").when(margin < 0, "lost").otherwise("void"))

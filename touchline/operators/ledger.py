@@ -51,7 +51,7 @@ def ledger_rows(bets: DataFrame, markets: DataFrame, model_name: str, model_vers
         F.xxhash64("match_id", "market", F.lower("selection")).alias("bet_id"),
         "match_id", "market_id", "selection", "odds_decimal", "stake",
         F.lit(None).cast("decimal(10,2)").alias("pnl"),
-        F.least(F.col("kelly_fraction"), F.lit(0.99)).cast("decimal(4,2)").alias("kelly_fraction"),
+        F.col("kelly_fraction").cast("decimal(4,2)").alias("kelly_fraction"),
         "expected_value",
         F.lit(None).cast("decimal(8,4)").alias("closing_odds"),
         F.lit(None).cast("decimal(8,4)").alias("clv"),

@@ -124,8 +124,8 @@ def settlement_outcomes(ledger: DataFrame, fixtures: DataFrame, markets: DataFra
 
 def settlement_counts(spark: SparkSession, ledger: DataFrame, fixtures: DataFrame, markets: DataFrame,
                       as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Counts of won, lost, void and error, always four rows."""
-    counts = (settlement_outcomes(ledger, fixtures, markets, as_of)
+    """Counts of won, lost, void and error among settleable bets, always four rows."""
+    counts = (settlement_outcomes(ledger, fixtures, markets, as_of, all_fixtures=False)
               .groupBy("outcome").agg(F.count(F.lit(1)).alias("bets")))
     labels = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome STRING")
     return (F.broadcast(labels).join(counts, "outcome", "left")
@@ -164,3 +164,22 @@ def settle_ledger(ledger: DataFrame, fixtures: DataFrame, markets: DataFrame, qu
         else:
             cols.append(F.col(c))
     return joined.select(*cols, "error_reason")
+
+
+def settlement_audit(ledger: DataFrame, fixtures: DataFrame, markets: DataFrame) -> DataFrame:
+    """Settled bets whose stored status or profit differs from what bookmakers' usual rules give.
+
+    The ledger's own settlement counts a bet on the line as lost and ignores the
+    sign of a handicap; this lists the bets where that made a difference. Bets
+    on unknown markets or on matches without a final score are left out.
+    """
+    clean = lambda name: F.lower(F.trim(name))
+    kinds = broadcast_if_small(markets.select("market_id", grading.market_kind(F.trim("key")).alias("kind")))
+    done = (fixtures.filter("status = 'finished' and home_score is not null and away_score is not null")
+            .select("match_id", "home_score", "away_score"))
+    due = grading.grade_by_book_rules(F.col("kind"), clean("selection"), F.col("home_score"), F.col("away_score"))
+    return (ledger.filter(clean("status").isin("won", "lost", "void")).join(kinds, "market_id").join(done, "match_id")
+            .withColumn("due_status", due)
+            .withColumn("due_pnl", grading.profit(F.col("due_status"), F.col("odds_decimal"), F.col("stake")))
+            .filter((clean("status") != F.col("due_status")) | ~F.col("pnl").eqNullSafe(F.col("due_pnl")))
+            .select("bet_id", "status", "due_status", "pnl", "due_pnl"))

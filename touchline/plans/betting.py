@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import price_review, reports, settlement
+from touchline.operators import backtest, price_review, reports, settlement
 from touchline.session import new_output_path
 from touchline.sources.warehouse import Warehouse, write_table
 
@@ -70,3 +70,19 @@ def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Notification texts for settled bets and the weekly report."""
     wh = Warehouse(spark, root)
     return reports.alert_outbox(spark, wh.bet_ledger, wh.fixtures, wh.teams)
+
+
+def settlement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Settled bets that bookmakers' usual rules would have settled differently."""
+    wh = Warehouse(spark, root)
+    return settlement.settlement_audit(wh.bet_ledger, wh.fixtures, wh.markets)
+
+
+def strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the betting strategy over all finished matches. Writes the bets and their yield per month."""
+    wh = Warehouse(spark, root)
+    base = new_output_path(spark, "strategy_backtest", "")
+    bets = spark.read.parquet(write_table(
+        backtest.strategy_backtest(wh.fixtures, wh.teams, wh.markets, wh.odds_quotes), f"{base}bets"))
+    write_table(backtest.monthly_yield(bets), f"{base}months")
+    return bets.select("match_id", "selection", "odds", "won", "probability", "expected_value", "stake", "pnl")

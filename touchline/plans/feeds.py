@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.operators import board as board_ops
 from touchline.operators import league_tables, warehouse_ops
+from touchline.session import new_output_path
 from touchline.sources import match_api, odds_feed, xg_pages
 from touchline.sources import results_csv as rcsv
-from touchline.sources.warehouse import Warehouse
+from touchline.sources.warehouse import Warehouse, write_table
 
 
 def odds_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +94,14 @@ def backfill_counts(spark: SparkSession, root: str) -> DataFrame:
     """Accepted result rows per league and in total."""
     wh = Warehouse(spark, root)
     return warehouse_ops.backfill_counts(wh.result_csv_lines, wh.leagues)
+
+
+def odds_files_land(spark: SparkSession, root: str) -> DataFrame:
+    """Land the odds feed's raw JSON files as event snapshots. Writes these and the quarantined files and events."""
+    base = new_output_path(spark, "odds_files_land", "")
+    landed = odds_feed.land_files(Warehouse(spark, root).odds_feed_files)
+    tables = {name: write_table(df, f"{base}{name}") for name, df in landed.items()}
+    return spark.read.parquet(tables["snapshots"]).select(
+        "event_id", "sport_key", "commence_time", "home_team", "away_team", "file_name", "fetched_at",
+        F.size(F.coalesce("bookmakers", F.array())).cast("bigint").alias("bookmakers"),
+        odds_feed.count_quotes(F.col("bookmakers")).alias("quotes"))

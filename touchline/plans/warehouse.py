@@ -210,3 +210,17 @@ def match_team_names(spark: SparkSession, root: str) -> DataFrame:
 def team_alias_review(spark: SparkSession, root: str) -> DataFrame:
     """Feed spellings matched only fuzzily or not at all, for review before backfills."""
     return match_team_names(spark, root).filter(F.col("method").isin("fuzzy", "unmatched"))
+
+
+def merge_duplicate_fixtures(spark: SparkSession, root: str) -> DataFrame:
+    """Merge matches stored twice; quotes and bets follow. Writes the merged tables and the table of moved ids."""
+    wh = Warehouse(spark, root)
+    base = new_output_path(spark, "merge_duplicate_fixtures", "")
+    merged = linking.merge_duplicate_fixtures(wh.fixtures, wh.teams, wh.odds_quotes, wh.bet_ledger)
+    tables = {name: spark.read.parquet(write_table(df, f"{base}{name}")) for name, df in merged.items()}
+    count = lambda name, column, by="match_id": tables[name].groupBy(F.col(by).alias("match_id")).agg(F.count(F.lit(1)).alias(column))
+    counts = ("copies", "quotes", "bets")
+    return (tables["fixtures"].join(count("moved", "copies", "kept_id"), "match_id", "left")
+            .join(count("odds_quotes", "quotes"), "match_id", "left").join(count("bet_ledger", "bets"), "match_id", "left")
+            .withColumns({c: F.coalesce(c, F.lit(0)) for c in counts})
+            .select("match_id", "copies", "status", "home_score", "away_score", "home_xg", "away_xg", "season", "quotes", "bets"))

@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from touchline.constants import DEFAULT_AS_OF, ODDS_TTL_HOURS, SHARP_BOOKMAKERS
 from touchline.sources.warehouse import FEED_BOOKMAKER, SCHEMAS
@@ -157,3 +158,45 @@ def feed_freshness(snapshots: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF,
         "sport_key", "last_fetched_at",
         age.alias("age_hours"),
         (age < F.lit(float(ttl_hours))).alias("fresh"))
+
+
+def land_files(files: DataFrame) -> dict[str, DataFrame]:
+    """Typed event snapshots from the feed's raw files (file_id, file_name, fetched_at, body).
+
+    A body has to be one complete JSON array of events; others are quarantined
+    whole in ``bad_files`` with a reason, and events without an id in
+    ``bad_events``. Equal files of one name count once, as first fetched. Of
+    each event the version of the latest file stays (then of the larger
+    file_id, then the later in the array). ``snapshots`` keep the nested
+    bookmakers. Landing the same files again gives the same tables.
+    """
+    # A body followed by anything else is no longer the first of two elements once it stands in an array.
+    whole = F.json_array_length("body").isNotNull() & (F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2)
+    reason = (F.when(F.trim(F.coalesce("body", F.lit(""))) == "", "empty").when(F.coalesce(whole, F.lit(False)), None)
+              .when(F.ltrim("body").startswith("{"), "not_an_array").otherwise("cut_off"))
+    read = files.withColumn("reason", reason)
+    good = read.filter("reason is null")
+    first = (good.groupBy("file_name", F.sha2("body", 256)).agg(F.min_by("file_id", F.struct("fetched_at", "file_id")).alias("file_id"))
+             .select("file_id"))
+    events = (good.join(first, "file_id", "left_semi")
+              .select("file_id", "file_name", "fetched_at", F.posexplode(F.from_json("body", ArrayType(StructType.fromDDL(RAW_EVENT_SCHEMA))))
+                      .alias("position", "event")))
+    named = F.coalesce(F.col("event.id") != "", F.lit(False))
+    newest = (events.filter(named).groupBy(F.col("event.id").alias("event_id"))
+              .agg(F.max_by(F.struct("event", "file_name", "fetched_at"), F.struct("fetched_at", "file_id", "position")).alias("s")))
+    day, clock = (F.regexp_extract("s.event.commence_time", r"\A(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d:\d\d)Z?\z", i) for i in (1, 2))
+    return {
+        "snapshots": newest.select(
+            "event_id", "s.event.sport_key",
+            F.try_to_timestamp(F.concat_ws(" ", day, clock), F.lit("yyyy-MM-dd HH:mm:ss")).alias("commence_time"),
+            "s.event.home_team", "s.event.away_team", "s.file_name", "s.fetched_at", "s.event.bookmakers"),
+        "bad_files": read.filter("reason is not null").select("file_id", "file_name", "fetched_at", "reason", "body"),
+        "bad_events": events.filter(~named).select("file_id", "file_name", "position", "event"),
+    }
+
+
+def count_quotes(bookmakers: Column) -> Column:
+    """All outcomes within a bookmaker list."""
+    per_market = lambda total, m: total + F.size(F.coalesce(m["outcomes"], F.array()))
+    return F.aggregate(F.coalesce(bookmakers, F.array()), F.lit(0).cast("bigint"), lambda total, b: F.aggregate(
+        F.coalesce(b["markets"], F.array()), total, per_market))

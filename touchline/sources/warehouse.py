@@ -53,6 +53,7 @@ SCHEMAS = {
         "response_id BIGINT, endpoint STRING, competition STRING, season INT, fetched_at TIMESTAMP, "
         "http_status INT, body STRING"
     ),
+    "odds_feed_files": "file_id BIGINT, file_name STRING, fetched_at TIMESTAMP, body STRING",
     "xg_pages": "page_id BIGINT, url STRING, league_slug STRING, season INT, fetched_at TIMESTAMP, html STRING",
 }
 
