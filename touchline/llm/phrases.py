@@ -15,7 +15,7 @@ from touchline.llm.frames import map_batches, work_table
 
 LONGEST = 4
 # Words of text that are counted at once inside a task.
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 21
 # Largest filter of frequent phrases, as a power of two of bits. Beyond it more rare phrases get counted; results stay.
 FILTER_POWER = 28
 
