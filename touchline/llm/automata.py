@@ -11,6 +11,15 @@ from itertools import pairwise
 import numpy as np
 
 
+def packed(value: object) -> bytes:
+    """A value as compressed bytes, to pass it between tasks."""
+    return zlib.compress(pickle.dumps(value), 1)
+
+
+def unpacked(data: bytes) -> object:
+    return pickle.loads(zlib.decompress(data))
+
+
 def sum_equal_rows(columns: list[np.ndarray], weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Distinct rows in ascending order, with the summed weights of each."""
     if not len(weights):
@@ -23,6 +32,15 @@ def sum_equal_rows(columns: list[np.ndarray], weights: np.ndarray) -> tuple[list
     return [c[starts] for c in columns], np.add.reduceat(weights[order], starts)
 
 
+def count_equal_rows(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of 32-bit numbers (none negative) in ascending order, and how often each occurs."""
+    if len(columns) != 2:
+        return sum_equal_rows(columns, np.ones(len(columns[0]), np.int64))
+    # Both numbers fit one, which sorts much faster.
+    pairs, counts = np.unique(columns[0].astype(np.int64) << 32 | columns[1], return_counts=True)
+    return [(pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32)], counts
+
+
 def _compact(values: np.ndarray) -> np.ndarray:
     """The same numbers (none negative) in the smallest type that holds them."""
     return values.astype(np.min_scalar_type(values.max(initial=0)))
@@ -73,13 +91,6 @@ class CountTransducer:
             columns, values = [c[bounds[:-1]] for c in columns[:depth]], np.array(reached, np.int64)
         return cls([words[i] for i in used], starts[::-1], labels[::-1], targets[::-1])
 
-    def to_bytes(self) -> bytes:
-        return zlib.compress(pickle.dumps(self), 1)
-
-    @staticmethod
-    def from_bytes(data: bytes) -> CountTransducer:
-        return pickle.loads(zlib.decompress(data))
-
     def phrases(self) -> tuple[list[np.ndarray], np.ndarray]:
         """All phrases in ascending order, as word positions, and their counts."""
         columns, state = [], np.zeros(min(1, len(self.words)), np.int64)
@@ -103,7 +114,7 @@ class CountTransducer:
         return np.maximum(state, 0)
 
 
-def union(transducers: Iterable[CountTransducer], least: int = 1, arcs_at_once: int = 1 << 21) -> CountTransducer:
+def union(transducers: Iterable[CountTransducer], least: int = 1, arcs_at_once: int = 1 << 19) -> CountTransducer:
     """One automaton with the summed counts of all, without phrases below ``least``.
 
     Automata are merged a few at a time, to bound memory.

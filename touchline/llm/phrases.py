@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.automata import CountTransducer, sum_equal_rows, union
+from touchline.llm.automata import CountTransducer, count_equal_rows, packed, union, unpacked
 from touchline.llm.frames import map_batches, work_table
 
 LONGEST = 4
 # Words of text that are counted at once inside a task.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
+# Places of a text that are looked up in the filter at once.
+PLACES = 1 << 17
 # Largest filter of frequent phrases, as a power of two of bits. Beyond it more rare phrases get counted; results stay.
 FILTER_POWER = 28
 
@@ -38,8 +40,8 @@ class _Ids(dict):
 def text_shards(docs: DataFrame) -> DataFrame:
     """Texts (lang, text) as shards of word numbers, so that they are split only once.
 
-    ``words`` are in ascending order, each with its language and a tab before
-    it; ``tokens`` are their positions plus 1, with 0 between pieces.
+    ``words`` (packed) are in ascending order, each with its language and a tab
+    before it; ``tokens`` are their positions plus 1, with 0 between pieces.
     ``langs`` and ``sizes`` tell how many words each language has.
     """
 
@@ -49,7 +51,7 @@ def text_shards(docs: DataFrame) -> DataFrame:
         rank = np.zeros(len(named) + 1, np.int32)
         rank[np.fromiter((i for _, i in named), np.int64, len(named))] = np.arange(1, len(named) + 1)
         return pa.RecordBatch.from_arrays(
-            [pa.array([[w for w, _ in named]], pa.list_(pa.string())), pa.array([rank[np.concatenate(parts)].tobytes()]),
+            [pa.array([packed([w for w, _ in named])]), pa.array([rank[np.concatenate(parts)].tobytes()]),
              pa.array([list(sizes)], pa.list_(pa.string())), pa.array([list(sizes.values())], pa.list_(pa.int64()))],
             ["words", "tokens", "langs", "sizes"])
 
@@ -69,7 +71,7 @@ def text_shards(docs: DataFrame) -> DataFrame:
             yield shard(ids, parts, sizes)
 
     return map_batches(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), run,
-                       "words array<string>, tokens binary, langs array<string>, sizes array<long>")
+                       "words binary, tokens binary, langs array<string>, sizes array<long>")
 
 
 def _word_hashes(words: list[str]) -> np.ndarray:
@@ -91,6 +93,17 @@ def _prefix_range(columns: list[np.ndarray], ranges: int) -> np.ndarray:
     return ((_phrase_hashes(columns[:2]) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
 
 
+def _is_known(tokens: np.ndarray, hashes: np.ndarray, size: int, known: np.ndarray) -> np.ndarray:
+    """Whether the phrase of ``size`` words at each place is in the filter ``known``."""
+    found = np.zeros(max(0, len(tokens) - size + 1), bool)
+    power = (64 * len(known)).bit_length() - 1
+    for start in range(0, len(found), PLACES):
+        stop = min(start + PLACES, len(found))
+        slot = _phrase_hashes([hashes[tokens[start + k:stop + k]] for k in range(size)]) >> np.uint64(64 - power)
+        found[start:stop] = known[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)
+    return found
+
+
 def _shard_transducers(shards: DataFrame, size: int, ranges: int, known: np.ndarray | None) -> DataFrame:
     """Counts of each shard's phrases of ``size`` words: one automaton per prefix range.
 
@@ -100,24 +113,23 @@ def _shard_transducers(shards: DataFrame, size: int, ranges: int, known: np.ndar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.frombuffer(tokens.as_py(), np.int32)
+            for words, tokens in zip(*batch.columns):
+                words, tokens = unpacked(words.as_py()), np.frombuffer(tokens.as_py(), np.int32)
                 n = max(0, len(tokens) - size + 1)
-                at = np.flatnonzero(np.logical_and.reduce([tokens[k:n + k] > 0 for k in range(size)]))
                 hashes = np.concatenate([np.zeros(1, np.uint64), _word_hashes(words)])
+                fits = np.logical_and.reduce([tokens[k:n + k] > 0 for k in range(size)])
                 if known is not None:
-                    for k in (0, 1):
-                        slot = _phrase_hashes([hashes[tokens[at + k + j]] for j in range(size - 1)])
-                        slot >>= np.uint64(64 - (64 * len(known)).bit_length() + 1)
-                        at = at[(known[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)) == 1]
-                columns, counts = sum_equal_rows([tokens[at + k] for k in range(size)], np.ones(len(at), np.int64))
+                    shorter = _is_known(tokens, hashes, size - 1, known)
+                    fits &= shorter[:n] & shorter[1:n + 1]
+                at = np.flatnonzero(fits)
+                columns, counts = count_equal_rows([tokens[at + k] for k in range(size)])
                 place = _prefix_range([hashes[c] for c in columns], ranges)
                 order = np.argsort(place, kind="stable")
                 found, first = np.unique(place[order], return_index=True)
                 rows = []
                 for place_, own in zip(found, np.split(order, first[1:])):
                     automaton = CountTransducer.build(words, [c[own] - 1 for c in columns], counts[own])
-                    rows.append((size, int(place_), automaton.to_bytes()))
+                    rows.append((size, int(place_), packed(automaton)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["size", "range", "automaton"])
 
@@ -133,10 +145,10 @@ def _united(parts: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (size, place), group in groupby(rows(batches), key=lambda r: r[:2]):
-            whole = union((CountTransducer.from_bytes(r[2]) for r in group), least)
+            whole = union((unpacked(r[2]) for r in group), least)
             if whole.words:
                 yield pa.RecordBatch.from_pydict({"size": [size], "range": [place], "phrases": [len(whole.phrases()[1])],
-                                                  "automaton": [whole.to_bytes()]})
+                                                  "automaton": [packed(whole)]})
 
     return map_batches(parts.repartition("size", "range").sortWithinPartitions("size", "range"), run,
                        "size long, range long, phrases long, automaton binary")
@@ -150,7 +162,7 @@ def _filter_of(united: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data in batch.column(0):
-                automaton = CountTransducer.from_bytes(data.as_py())
+                automaton = unpacked(data.as_py())
                 hashes = _word_hashes(automaton.words)
                 slot = _phrase_hashes([hashes[c] for c in automaton.phrases()[0]]) >> np.uint64(64 - power)
                 yield pa.RecordBatch.from_arrays(
@@ -185,7 +197,7 @@ def _part_requests(united: DataFrame, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                automaton = CountTransducer.from_bytes(data.as_py())
+                automaton = unpacked(data.as_py())
                 columns, counts = automaton.phrases()
                 hashes, words = _word_hashes(automaton.words), np.array(automaton.words, object)
                 phrases = pa.array(list(map(list, zip(*[words[c] for c in columns]))), pa.list_(pa.string()))
@@ -207,7 +219,7 @@ def _look_up(requests: pa.Table, automata: pa.Table) -> pa.Table:
     """Compose the requested parts of one prefix range with its automaton."""
     found = np.zeros(requests.num_rows, np.int64)
     for data in automata["automaton"]:
-        found = CountTransducer.from_bytes(data.as_py()).counts_of(requests["part"].to_pylist())
+        found = unpacked(data.as_py()).counts_of(requests["part"].to_pylist())
     return requests.select(["phrase", "a", "cut", "is_rest"]).append_column("found", pa.array(found))
 
 
