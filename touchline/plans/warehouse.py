@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import linking, market_stats
+from touchline.operators import bookmakers, linking, market_stats
 from touchline.operators import warehouse_ops as wops
 from touchline.session import new_output_path
 from touchline.sources import match_api, xg_pages
@@ -155,6 +155,24 @@ def distinct_events_by_book(spark: SparkSession, root: str) -> DataFrame:
     return market_stats.distinct_events_by_book(wh.odds_quotes, wh.bookmakers)
 
 
+def arbitrage_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Moments when different bookmakers' best prices together guaranteed a profit, with the stake per outcome."""
+    wh = Warehouse(spark, root)
+    return bookmakers.arbitrages(wh.odds_quotes, wh.fixtures, wh.teams, wh.markets)
+
+
+def bookmaker_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Bookmakers ranked by how well their last prices before kick-off predicted results."""
+    wh = Warehouse(spark, root)
+    return bookmakers.bookmaker_accuracy(wh.odds_quotes, wh.fixtures, wh.teams, wh.markets, wh.bookmakers)
+
+
+def sharp_value_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Stored quotes worth a bet by the sharp bookmakers' prices of that moment."""
+    wh = Warehouse(spark, root)
+    return bookmakers.sharp_value(wh.odds_quotes, wh.fixtures, wh.teams, wh.markets, wh.bookmakers)
+
+
 def active_fixtures(spark: SparkSession, root: str) -> DataFrame:
     """Fixtures neither postponed nor cancelled."""
     return linking.active_fixtures(Warehouse(spark, root).fixtures)
