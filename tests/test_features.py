@@ -141,3 +141,21 @@ def test_serving_features_defaults_for_teams_without_history(spark):
     }
     for name, value in expected.items():
         assert r[name] == pytest.approx(value), name
+
+
+@pytest.mark.parametrize("change", ["none", "new week", "late result", "corrected", "withdrawn"])
+def test_updated_ratings_equal_a_full_replay(spark, monkeypatch, change):
+    rows = sorted(_league(spark, 60), key=lambda r: (r[2], r[0]))
+    before = rows[:50] if change == "new week" else rows[:40] + rows[41:] if change == "late result" else rows
+    after = rows[:30] + rows[31:] if change == "withdrawn" else list(rows)
+    if change == "corrected":
+        mid, ext, when, status, hs, as_, *teams = rows[45]
+        after[45] = (mid, ext, when, status, as_ + 1, as_, *teams) if hs <= as_ else (mid, ext, when, status, as_, as_, *teams)
+    matches = lambda table: features.finished_matches(fixtures_df(spark, table))
+    stored = elo.elo_history(matches(before)).checkpoint()
+    replayed = []
+    full = elo.elo_history
+    monkeypatch.setattr(elo, "elo_history", lambda m, **kw: replayed.append(m.count()) or full(m, **kw))
+    got = {r.match_id: (r.home_elo, r.away_elo_after) for r in elo.update_elo_history(stored, matches(after)).collect()}
+    assert got == {r.match_id: (r.home_elo, r.away_elo_after) for r in full(matches(after)).collect()}
+    assert replayed == {"none": [], "new week": [10], "late result": [20], "corrected": [15], "withdrawn": [29]}[change]

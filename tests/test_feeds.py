@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from touchline.operators import board
 from touchline.operators import warehouse_ops as wops
 from touchline.sources import match_api, odds_feed, xg_pages
 from touchline.sources import results_csv as rcsv
@@ -282,3 +283,15 @@ def test_new_teams_get_unique_keys(spark):
     keys = {r["name"]: r["external_id"] for r in added}
     assert keys["New"] == "new" and keys["ZED TOWN"] == "zed_town"
     assert len({*keys.values(), "old_town"}) == 5 and len({r["team_id"] for r in added}) == 4
+
+
+def test_board_names_come_from_the_latest_row_and_prices_may_be_the_best(spark):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    book = lambda key, price: {"key": key, "markets": [{"key": "h2h", "outcomes": [{"name": "Ayr FC", "price": price}]}]}
+    row = lambda hour, home, books: {"event_id": "e", "fetched_at": at + dt.timedelta(hours=hour), "received_at": at, "home_team": home,
+                                     "away_team": "Bute", "bookmakers": books}
+    feed = spark.createDataFrame([row(0, "Ayr", [book("A", 9.0), book("b", 2.5)]), row(1, "Ayr", [book("a", 3.0), book("c", 2.0)]),
+                                  row(2, "Ayr FC", [])], SCHEMAS["odds_snapshots"])
+    price = lambda kind: [(r.match_name, r.home_odds) for r in board.board_prices(feed, price=kind).collect()]
+    assert price("last") == [("Ayr FC vs Bute", 2.0)]
+    assert price("best") == [("Ayr FC vs Bute", 3.0)]

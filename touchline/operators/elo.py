@@ -28,7 +28,7 @@ from touchline.constants import ELO_K, ELO_SCALE, ELO_START
 from touchline.operators.features import finished_matches
 from touchline.session import shared_dir
 
-ELO_SCHEMA = ("match_id LONG, home_team_id LONG, away_team_id LONG, kickoff TIMESTAMP, "
+ELO_SCHEMA = ("match_id LONG, home_team_id LONG, away_team_id LONG, kickoff TIMESTAMP, score DOUBLE, "
               "home_elo DOUBLE, away_elo DOUBLE, home_elo_after DOUBLE, away_elo_after DOUBLE")
 
 
@@ -108,7 +108,7 @@ def _run_group(k: float, scale: float):
             home_post[i], away_post[i] = rh + delta, ra - delta
         return pd.DataFrame({
             "match_id": pdf["match_id"].to_numpy(), "home_team_id": hs, "away_team_id": as_,
-            "kickoff": pdf["kickoff"].to_numpy(),
+            "kickoff": pdf["kickoff"].to_numpy(), "score": res,
             "home_elo": home_pre, "away_elo": away_pre, "home_elo_after": home_post, "away_elo_after": away_post})
     return run
 
@@ -123,19 +123,25 @@ def _end_ratings(slice_out: DataFrame) -> DataFrame:
             .agg(F.max_by("s.rating", F.struct("kickoff", "match_id")).alias("rating")))
 
 
+def _scored(matches: DataFrame) -> DataFrame:
+    """Matches with ``score``, the home side's share of the result: 1, 0.5 or 0."""
+    score = (F.when(F.col("home_score") > F.col("away_score"), 1.0)
+             .when(F.col("home_score") == F.col("away_score"), 0.5).otherwise(0.0))
+    return matches.select("match_id", "kickoff", "home_team_id", "away_team_id", score.alias("score"))
+
+
 def elo_history(matches: DataFrame, start: float = ELO_START, k: float = ELO_K, scale: float = ELO_SCALE,
-                slice_months: int = 12, anchor_month: int = 7) -> DataFrame:
+                slice_months: int = 12, anchor_month: int = 7, ratings: DataFrame | None = None) -> DataFrame:
     """Pre- and post-match ratings for ``matches`` (match_id, kickoff, home_team_id,
     away_team_id, home_score, away_score), processed in (kickoff, match_id) order.
 
-    Returns match_id, home_team_id, away_team_id, kickoff, home_elo, away_elo,
-    home_elo_after, away_elo_after.
+    Teams start at their rating in ``ratings`` (team_id, rating), else at ``start``.
+    Returns match_id, home_team_id, away_team_id, kickoff, score, home_elo,
+    away_elo, home_elo_after, away_elo_after.
     """
     spark = matches.sparkSession
     shared_dir(spark)
-    score = (F.when(F.col("home_score") > F.col("away_score"), 1.0)
-             .when(F.col("home_score") == F.col("away_score"), 0.5).otherwise(0.0))
-    m = (matches.select("match_id", "kickoff", "home_team_id", "away_team_id", score.alias("score"))
+    m = (_scored(matches)
          .withColumn("slice", _slice_id(F.col("kickoff"), slice_months, anchor_month))
          .checkpoint())
     comp = connected_components(
@@ -143,7 +149,8 @@ def elo_history(matches: DataFrame, start: float = ELO_START, k: float = ELO_K,
     m = m.join(comp.select(F.col("grp").alias("slice"), F.col("node").alias("home_team_id"), "component"),
                ["slice", "home_team_id"])
     slices = [r["slice"] for r in m.select("slice").distinct().orderBy("slice").collect()]
-    ratings = spark.createDataFrame([], "team_id LONG, rating DOUBLE")
+    if ratings is None:
+        ratings = spark.createDataFrame([], "team_id LONG, rating DOUBLE")
     outputs = []
     for s in slices:
         part = m.filter(F.col("slice") == s)
@@ -167,6 +174,25 @@ def elo_history(matches: DataFrame, start: float = ELO_START, k: float = ELO_K,
     return result
 
 
+def update_elo_history(stored: DataFrame, matches: DataFrame, **kw) -> DataFrame:
+    """``stored``, an earlier result of :func:`elo_history`, brought up to date with ``matches``.
+
+    Only matches from the first difference on are replayed: usually the new ones,
+    but also all after a result that came late, was corrected or withdrawn. The
+    result equals a full replay, provided that ``kw`` are those of the stored run.
+    """
+    columns = ["match_id", "kickoff", "home_team_id", "away_team_id", "score"]
+    both = _scored(matches).withColumn("n", F.lit(1)).unionByName(stored.select(*columns, F.lit(-1).alias("n")))
+    place = F.struct(F.unix_micros("kickoff").alias("at"), "match_id")
+    changed = both.groupBy(*columns).agg(F.sum("n").alias("n")).filter("n <> 0")
+    first = changed.agg(F.min(place).alias("p")).select("p.*").first()
+    if first["match_id"] is None:
+        return stored
+    change = F.struct(F.lit(first["at"]).alias("at"), F.lit(first["match_id"]).alias("match_id"))
+    kept = stored.filter(place < change)
+    return kept.unionByName(elo_history(matches.filter(place >= change), ratings=_end_ratings(kept).checkpoint(), **kw))
+
+
 def elo_ratings(fixtures: DataFrame, **kw) -> DataFrame:
     """Pre-match and post-match Elo of both teams for every finished match."""
     h = elo_history(finished_matches(fixtures), **kw)

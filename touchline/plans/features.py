@@ -62,6 +62,14 @@ def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return elo.elo_ratings(Warehouse(spark, root).fixtures)
 
 
+def update_elo_history(spark: SparkSession, root: str, output: str, stored: str | None = None) -> DataFrame:
+    """Write the rating history to the new folder ``output``, going on from the one in ``stored`` if given."""
+    matches = feat.finished_matches(Warehouse(spark, root).fixtures)
+    history = (elo.elo_history(matches) if stored is None
+               else elo.update_elo_history(spark.read.parquet(stored), matches))
+    return spark.read.parquet(write_table(history, output))
+
+
 def elo_pools(spark: SparkSession, root: str) -> DataFrame:
     """Groups of teams that never play outside their group."""
     return elo.elo_pools(Warehouse(spark, root).fixtures)

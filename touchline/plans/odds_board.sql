@@ -13,11 +13,9 @@ WITH books AS (
 ), names AS (
     SELECT event_id, home_team, away_team FROM (
         SELECT *, row_number() OVER (
-            PARTITION BY event_id
-            ORDER BY fetched_at DESC NULLS LAST, received_at DESC NULLS LAST,
-                     book_pos DESC, market_pos DESC, outcome_pos DESC) AS rn
-        FROM flat)
-    WHERE rn = 1
+            PARTITION BY event_id ORDER BY fetched_at DESC NULLS LAST, received_at DESC NULLS LAST) AS rn
+        FROM odds_snapshots)
+    WHERE rn = 1 AND event_id IN (SELECT event_id FROM flat)
 ), last_price AS (
     SELECT event_id, market, selection, price FROM (
         SELECT event_id, market, oc.name AS selection, oc.price AS price, row_number() OVER (
