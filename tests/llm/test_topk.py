@@ -9,7 +9,7 @@ from touchline.llm.topk import top_k
 
 def test_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "SHARD", 150)
-    monkeypatch.setattr(topk, "QUERIES", 7)
+    monkeypatch.setattr(topk, "MOST", 7)
     rng = random.Random(9)
     rows = [(i, [rng.choice([-1.0, -0.5, 0.0, 0.25, 1.5]) for _ in range(4)]) for i in range(600)]
     # Made up for the test: vectors that take no part, and one of another length.

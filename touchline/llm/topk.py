@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import map_batches
 
-# Vectors per tree and leaf, and queries that walk the trees together. About 1 MB a tree at 64 components.
-SHARD, LEAF, QUERIES = 8192, 128, 512
+# Vectors per tree and leaf. About 1 MB a tree at 64 components.
+SHARD, LEAF = 8192, 128
+# Queries that walk the trees together: at most the first number, and fewer, down to the second, while cores are free.
+MOST, LEAST = 4096, 512
 
-_TREE = "dim int, shard int, ids binary, vectors binary"
+_TREE = "dim int, shard int, ids binary, vectors binary, nodes binary, boxes binary"
 _BLOCK = "dim int, block int, query_ids binary, queries binary"
 
 
@@ -41,58 +43,87 @@ def build_tree(vectors: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, list[
     return order, nodes
 
 
-def _pack(frame: DataFrame, group: str, schema: str, names: list[str]) -> DataFrame:
-    """One row per group with its ids and its vectors as one matrix, in order of id."""
+def _bytes(matrix: np.ndarray) -> bytes:
+    small = matrix.size and np.abs(matrix).max() < 1 << 15
+    return matrix.astype("<i2" if small else "<i8").tobytes()
+
+
+def _matrix(data: bytes, rows: int, dim: int) -> np.ndarray:
+    """Components as doubles, whose products are exact and much faster than those of integers."""
+    return np.frombuffer(data, "<i2" if len(data) == 2 * rows * dim else "<i8").reshape(rows, dim).astype(np.float64)
+
+
+def _pack(frame: DataFrame, group: str, schema: str, tree: bool) -> DataFrame:
+    """One row per group with its ids and its vectors as one matrix, in order of id or, with its nodes, of their tree."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         dim, number = (k.as_py() for k in key)
         ids = table.column("vec_id").to_numpy()
         order = np.argsort(ids, kind="stable")
-        matrix = table.column("v").combine_chunks().flatten().to_numpy().reshape(len(ids), dim)[order]
-        small = len(matrix) and dim and np.abs(matrix).max() < 1 << 15
-        return pa.table([pa.array([dim], pa.int32()), pa.array([number], pa.int32()),
-                         pa.array([ids[order].tobytes()]), pa.array([matrix.astype("<i2" if small else "<i8").tobytes()])],
-                        names)
+        ids, matrix = ids[order], table.column("v").combine_chunks().flatten().to_numpy().reshape(len(ids), dim)[order]
+        row = [dim, number]
+        if tree:
+            order, nodes = build_tree(matrix)
+            ids, matrix = ids[order], matrix[order]
+            places = np.array([(start, end, left, right) for start, end, _, _, left, right in nodes], "<i4")
+            boxes = np.array([box for node in nodes for box in node[2:4]])
+            row += [ids.tobytes(), _bytes(matrix), places.tobytes(), _bytes(boxes)]
+        else:
+            row += [ids.tobytes(), _bytes(matrix)]
+        types = [pa.int32(), pa.int32()] + [pa.binary()] * (len(row) - 2)
+        return pa.table([pa.array([value], kind) for value, kind in zip(row, types)],
+                        [column.split()[0] for column in schema.split(", ")])
 
     return frame.groupBy("dim", group).applyInArrow(run, schema)
 
 
-def _matrix(data: bytes, rows: int, dim: int) -> np.ndarray:
-    """Components as doubles, whose products are exact and much faster than those of integers."""
-    return np.frombuffer(data, "<i2" if len(data) == 2 * rows * dim else "<i8").reshape(rows, dim).astype(np.float64)
+class Best:
+    """The ``k`` highest scores of each query so far, highest first, ties by smaller id; free places score -inf."""
+
+    def __init__(self, queries: int, k: int):
+        self.k = k
+        self.scores = np.full((queries, k), -np.inf)
+        self.ids = np.full((queries, k), np.iinfo(np.int64).max)
+
+    def add(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Enter one (query, score, id) per place of the arrays."""
+        touched = np.unique(query)
+        query = np.concatenate([query, np.repeat(touched, self.k)])
+        scores = np.concatenate([scores, self.scores[touched].ravel()])
+        ids = np.concatenate([ids, self.ids[touched].ravel()])
+        order = np.lexsort((ids, -scores, query))
+        first = np.searchsorted(query[order], touched)
+        kept = order[first[:, None] + np.arange(self.k)]
+        self.scores[touched], self.ids[touched] = scores[kept], ids[kept]
 
 
-def search(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-           best: list[list[tuple[int, int]]], k: int) -> None:
-    """Improve ``best``, per query the (score, -id) pairs found so far, highest first.
+def search(queries: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, vectors: np.ndarray, nodes: np.ndarray,
+           boxes: np.ndarray, best: Best) -> None:
+    """Improve ``best`` with the vectors of one tree.
 
-    Boxes are visited in order of the highest score that they can hold. The
-    search ends when no box left can reach the k-th score, which earlier trees
-    have already raised.
+    The queries walk the tree together. Boxes are visited in order of the highest
+    score that they can hold for any query, and only by the queries whose k-th
+    score they can reach. Earlier trees have already raised that score.
     """
-    order, nodes = build_tree(vectors)
-    ids, vectors = ids[order], vectors[order]
-    least, most = np.array([n[2] for n in nodes]), np.array([n[3] for n in nodes])
+    least, most = boxes[::2], boxes[1::2]
     bounds = np.maximum(queries, 0) @ most.T + np.minimum(queries, 0) @ least.T
-    for q, query in enumerate(queries):
-        found, bound = best[q], bounds[q]
-        boxes = [(-bound[0], 0)]
-        while boxes:
-            top, node = heapq.heappop(boxes)
-            if len(found) == k and -top < found[-1][0]:
-                break
-            start, end, _, _, left, right = nodes[node]
-            if left >= 0:
-                heapq.heappush(boxes, (-bound[left], left))
-                heapq.heappush(boxes, (-bound[right], right))
-                continue
-            scores, own = vectors[start:end] @ query, ids[start:end]
-            good = own != query_ids[q]
-            if len(found) == k:
-                good &= scores >= found[-1][0]
-            found += zip(scores[good].astype(np.int64).tolist(), (-own[good]).tolist())
-            found.sort(reverse=True)
-            del found[k:]
+    heap = [(0.0, 0)]
+    while heap:
+        node = heapq.heappop(heap)[1]
+        asking = np.flatnonzero(bounds[:, node] >= best.scores[:, -1])
+        if not len(asking):
+            continue
+        start, end, left, right = nodes[node]
+        if left >= 0:
+            for child in (left, right):
+                heapq.heappush(heap, (-bounds[asking, child].max(), child))
+            continue
+        scores = queries[asking] @ vectors[start:end].T
+        row, column = np.nonzero(scores >= best.scores[asking, -1][:, None])
+        other = ids[start + column] != query_ids[asking[row]]
+        row, column = row[other], column[other]
+        if len(row):
+            best.add(asking[row], scores[row, column], ids[start + column])
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
@@ -102,10 +133,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64)
     so scores are whole numbers and exact. Ties go to the smaller vec_id, and a
     query never finds its own vec_id. Returns query_id, rank from 1, vec_id and score.
 
-    Queries are taken in blocks, and each block walks the trees of all shards
-    one after the other. Null ids and vectors that are null, empty or hold null
-    or non-finite components take no part; vectors of different length never
-    meet. Repeated rows are found, and ask, once each.
+    Each tree is built once. Queries are taken in blocks, and each block walks the
+    trees of all shards one after the other. Null ids and vectors that are null,
+    empty or hold null or non-finite components take no part; vectors of
+    different length never meet. Repeated rows are found, and ask, once each.
     """
 
     def whole(frame: DataFrame) -> DataFrame:
@@ -115,35 +146,35 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64)
                 .select("vec_id", x.alias("v"), F.size("embedding").alias("dim")))
 
     data, asked = whole(vectors), whole(queries)
-    shards, blocks = (max(1, -(-frame.count() // size)) for frame, size in ((data, SHARD), (asked, QUERIES)))
+    shards, asking = max(1, -(-data.count() // SHARD)), asked.count()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, -(-asking // MOST), min(-(-asking // LEAST), cores))
     part = lambda n: F.pmod(F.xxhash64("vec_id", "v"), F.lit(n)).cast("int")
-    trees = _pack(data.withColumn("shard", part(shards)), "shard", _TREE, ["dim", "shard", "ids", "vectors"])
-    groups = _pack(asked.withColumn("block", part(blocks)), "block", _BLOCK, ["dim", "block", "query_ids", "queries"])
+    trees = _pack(data.withColumn("shard", part(shards)), "shard", _TREE, tree=True)
+    groups = _pack(asked.withColumn("block", part(blocks)), "block", _BLOCK, tree=False)
     walks = (groups.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
              .join(trees, ["dim", "shard"]).repartition("dim", "block").sortWithinPartitions("dim", "block", "shard")
-             .select("dim", "block", "query_ids", "queries", "ids", "vectors"))
+             .select("dim", "block", "query_ids", "queries", "ids", "vectors", "nodes", "boxes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, asking, best = None, None, []
+        here, ids, matrix, best = None, None, None, None
 
         def close() -> Iterator[pa.RecordBatch]:
-            rows = [(q, r, -i, s) for q, found in zip(asking.tolist(), best) for r, (s, i) in enumerate(found, 1)]
-            if rows:
-                q, r, i, s = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(q, pa.int64()), pa.array(r, pa.int32()),
-                                                  pa.array(i, pa.int64()), pa.array(s, pa.int64())],
-                                                 ["query_id", "rank", "vec_id", "score"])
+            query, place = np.nonzero(best.scores > -np.inf)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[query]), pa.array((place + 1).astype(np.int32)), pa.array(best.ids[query, place]),
+                 pa.array(best.scores[query, place].astype(np.int64))], ["query_id", "rank", "vec_id", "score"])
 
         for batch in batches:
             for i in range(len(batch)):
-                dim, block, query_ids, block_queries, ids, shard = (c[i].as_py() for c in batch.columns)
+                dim, block, query_ids, queries, *tree = (c[i].as_py() for c in batch.columns)
                 if (dim, block) != here:
                     if here is not None:
                         yield from close()
-                    here, asking = (dim, block), np.frombuffer(query_ids, np.int64)
-                    matrix, best = _matrix(block_queries, len(asking), dim), [[] for _ in asking]
-                own = np.frombuffer(ids, np.int64)
-                search(matrix, asking, own, _matrix(shard, len(own), dim), best, k)
+                    here, ids = (dim, block), np.frombuffer(query_ids, np.int64)
+                    matrix, best = _matrix(queries, len(ids), dim), Best(len(ids), k)
+                own, nodes = np.frombuffer(tree[0], np.int64), np.frombuffer(tree[2], "<i4").reshape(-1, 4)
+                search(matrix, ids, own, _matrix(tree[1], len(own), dim), nodes, _matrix(tree[3], 2 * len(nodes), dim), best)
         if here is not None:
             yield from close()
 
