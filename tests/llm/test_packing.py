@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from touchline.llm.packing import difference, fill_windows, pack_documents
+from touchline.llm.packing import bundle, difference, fill_windows, pack_documents
 
 # Made up for the test: blanks in odd places, a special token, other scripts, a long text.
 TEXTS = ["", None, "a  b", " a b ", "x \n y\t z", "don't  it's <|endoftext|> b<|endoftext|>  c",
@@ -56,3 +56,13 @@ def test_differencing_balances_windows():
 def test_window_count_rises_when_one_is_too_full():
     window, used = fill_windows(np.array([6, 6, 6]), 10)  # two windows would hold 18 in sum, but not these pieces
     assert used == 3 and sorted(window.tolist()) == [0, 1, 2]
+
+
+def test_very_short_pieces_are_bundled():
+    place, bundles = bundle([1, 40, 20, 15, 3, 32, 2], 32)
+    assert place.tolist() == [0, 1, 0, 0, 2, 3, 2] and bundles.tolist() == [36, 40, 5, 32]
+    # A full group of empty texts, one token each, is packed without any padding and as few bundles.
+    place, bundles = bundle([1] * 256 * 1024, 32)
+    assert len(bundles) == 8192 and bundles.sum() == len(place)
+    window, used = fill_windows(bundles, 1024)
+    assert used == 256 and set(np.bincount(window[place]).tolist()) == {1024}

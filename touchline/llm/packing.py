@@ -61,6 +61,26 @@ def fill_windows(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
         windows += 1
 
 
+def bundle(lengths: list[int], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bundle of each piece and length of each bundle.
+
+    Pieces shorter than ``least`` are joined in order until they reach it, the
+    others stay alone. Differencing then needs bounded memory however short the texts are.
+    """
+    place, bundles, current = [], [], None
+    for length in lengths:
+        short = length < least
+        if short and current is not None and bundles[current] < least:
+            here = current
+        else:
+            bundles.append(0)
+            here = len(bundles) - 1
+            current = here if short else current
+        bundles[here] += length
+        place.append(here)
+    return np.array(place, np.int64), np.array(bundles, np.int64)
+
+
 def _cut(total: int, capacity: int, grain: int) -> list[int]:
     """Piece lengths of one document: whole sequences, then grains, then the rest."""
     full, rest = divmod(total, capacity)
@@ -76,8 +96,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, grain
     A document is its token ids and ``end_id``. Whole sequences are cut off it
     first. What is left is cut into pieces of at most ``grain`` tokens, and the
     pieces of about ``windows`` sequences at a time are spread over them by
-    multiway differencing. Nothing is shuffled: each task packs the rows it
-    reads, so only the last group of a task is small.
+    multiway differencing, very short ones in bundles. Nothing is shuffled: each
+    task packs the rows it reads, so only the last group of a task is small.
 
     Returns one row per piece: doc_id, start (the document's tokens before it),
     length, tokens (little-endian unsigned 32-bit ids), doc_tokens,
@@ -101,9 +121,10 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 0, grain
         def close() -> None:
             nonlocal loose, waiting, sequence
             if loose:
-                window, used = fill_windows(np.array([x[2] for x in loose]), capacity)
+                place, bundles = bundle([x[2] for x in loose], max(1, grain // 8))
+                window, used = fill_windows(bundles, capacity)
                 filled = [0] * used
-                for piece, w in zip(loose, window.tolist()):
+                for piece, w in zip(loose, window[place].tolist()):
                     done.append((*piece, sequence + w, filled[w]))
                     filled[w] += piece[2]
                 sequence += used
