@@ -13,8 +13,8 @@ import datetime as _dt
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.constants import DEFAULT_AS_OF
@@ -65,44 +65,59 @@ def pair_sums(fixtures: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataF
                  F.sum("away_score").alias("away_goals")))
 
 
-def _evaluator(pairs: DataFrame, teams: np.ndarray) -> Callable:
+def _blocks(pairs: DataFrame, teams: np.ndarray) -> RDD:
+    """The pairs as arrays, one block per partition: places of home and away team in ``teams``, then matches and goals.
+
+    Neighbouring home teams share a block, so that a block knows few teams.
+    """
+    def pack(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        table = np.array(list(rows), np.int64)
+        if len(table):
+            yield np.searchsorted(teams, table[:, :2].T), table[:, 2:].T.astype(float)
+
+    columns = "home_team_id", "away_team_id", "matches", "home_goals", "away_goals"
+    parts = pairs.sparkSession.sparkContext.defaultParallelism
+    return pairs.select(*columns).repartitionByRange(parts, "home_team_id").rdd.mapPartitions(pack)
+
+
+def _derivatives(block: tuple[np.ndarray, np.ndarray], x: np.ndarray) -> tuple:
+    """A block's part of the negative log-likelihood: its value, the parameters it touches, their slopes and curvatures."""
+    (home, away), (matches, *goals) = block
+    n, at, slopes, curves, value = len(x) // 2 - 1, [], [], [], 0.0
+    for scored, own, other, edge in ((goals[0], home, away, x[1]), (goals[1], away, home, 0.0)):
+        log_mean = x[0] + edge + x[2 + own] - x[2 + n + other]
+        mean = matches * np.exp(log_mean)
+        value += (mean - scored * log_mean).sum()
+        everywhere = [np.zeros(len(own), int)] + ([np.ones(len(own), int)] if own is home else [])
+        for place, sign in [(p, 1) for p in everywhere] + [(2 + own, 1), (2 + n + other, -1)]:
+            at.append(place)
+            slopes.append(sign * (mean - scored))
+            curves.append(mean)
+    at = np.concatenate(at)
+    slope, curve = (np.bincount(at, np.concatenate(c), len(x)) for c in (slopes, curves))
+    used = np.flatnonzero(np.bincount(at, minlength=len(x)))
+    return value, used, slope[used], curve[used]
+
+
+def _evaluator(blocks: RDD) -> Callable:
     """Negative penalised log-likelihood with its derivatives, summed on the executors.
 
     Parameters are the base, the home advantage, then all attacks and all
-    defences in the order of ``teams``. Only these sums per parameter reach the driver.
+    defences in the order of the teams. Only each block's sums per parameter
+    reach the driver. An evaluation is one stage without a shuffle or a query
+    plan, since a fit needs about a hundred of them.
     """
-    n = len(teams)
-
     def evaluate(x: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                home, away = (np.searchsorted(teams, batch.column(i).to_numpy()) for i in (0, 1))
-                matches, *goals = (batch.column(i).to_numpy().astype(float) for i in (2, 3, 4))
-                at, slopes, curves, value = [], [], [], 0.0
-                for scored, own, other, edge in ((goals[0], home, away, x[1]), (goals[1], away, home, 0.0)):
-                    log_mean = x[0] + edge + x[2 + own] - x[2 + n + other]
-                    mean = matches * np.exp(log_mean)
-                    value += (mean - scored * log_mean).sum()
-                    everywhere = [np.zeros(len(own), int)] + ([np.ones(len(own), int)] if own is home else [])
-                    for place, sign in [(p, 1) for p in everywhere] + [(2 + own, 1), (2 + n + other, -1)]:
-                        at.append(place)
-                        slopes.append(sign * (mean - scored))
-                        curves.append(mean)
-                at = np.concatenate(at)
-                slope, curve = (np.bincount(at, np.concatenate(c), 2 + 2 * n) for c in (slopes, curves))
-                used = np.unique(at)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append(used, -1)), pa.array(np.append(slope[used], value)), pa.array(np.append(curve[used], 0.0))],
-                    ["at", "slope", "curve"])
-
-        sums = (pairs.mapInArrow(run, "at long, slope double, curve double")
-                .groupBy("at").agg(F.sum("slope").alias("slope"), F.sum("curve").alias("curve")).toPandas())
+        shared = blocks.context.broadcast(x)
+        parts = blocks.map(lambda block: _derivatives(block, shared.value)).collect()
+        shared.unpersist()
         penalty = np.where(np.arange(len(x)) < 2, 0.0, 1.0)
-        gradient, curvature, at = penalty * x, penalty.copy(), sums["at"].to_numpy()
-        is_part = at >= 0
-        gradient[at[is_part]] += sums["slope"].to_numpy()[is_part]
-        curvature[at[is_part]] += sums["curve"].to_numpy()[is_part]
-        return float(sums["slope"].to_numpy()[~is_part].sum() + (penalty * x * x).sum() / 2), gradient, curvature
+        value, gradient, curvature = float((penalty * x * x).sum() / 2), penalty * x, penalty.copy()
+        for part, used, slope, curve in parts:
+            value += float(part)
+            gradient[used] += slope
+            curvature[used] += curve
+        return value, gradient, curvature
 
     return evaluate
 
@@ -125,7 +140,9 @@ def fit_strengths(fixtures: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> D
         teams = ids.toPandas()["id"].to_numpy(np.int64)
         start = np.zeros(2 + 2 * len(teams))
         start[:2] = np.log(away_goals / matches), np.log(home_goals / away_goals)
-        x = minimise(_evaluator(pairs, teams), start)
+        blocks = _blocks(pairs, teams).persist()
+        x = minimise(_evaluator(blocks), start)
+        blocks.unpersist()
     finally:
         pairs.unpersist()
     rows = zip(teams.tolist(), x[2:2 + len(teams)].tolist(), x[2 + len(teams):].tolist())
