@@ -1,9 +1,11 @@
 """ARC files of both versions become WARC files that give every payload back."""
 
 import hashlib
+import random
 
 from pyspark.sql import functions as F
 
+from touchline.llm import warc
 from touchline.llm.warc import arc_records, damaged_records, read_arc, read_warc, write_warc
 from touchline.session import new_output_path
 
@@ -67,3 +69,14 @@ def test_empty_table(spark):
     path = new_output_path(spark, "test", "warc")
     write_warc(read_arc(spark.createDataFrame([], "path string, content binary")), path, F.col("record_id"))
     assert read_warc(spark, path).count() == 0
+
+
+def test_the_work_table_takes_much_less_room_than_the_payloads(spark, monkeypatch):
+    tables, write = [], warc.work_table
+    monkeypatch.setattr(warc, "work_table", lambda *a, **options: tables.append(write(*a, **options)) or tables[-1])
+    rng = random.Random(5)
+    bodies = [" ".join(rng.choices([f"word{i}" for i in range(500)], k=3000)).encode() for _ in range(20)]
+    files = spark.createDataFrame([("a", _arc(1, bodies))], "path string, content binary")
+    write_warc(read_arc(files), new_output_path(spark, "test", "warc"), F.col("record_id"))
+    stored = spark.read.format("binaryFile").load(tables[0].inputFiles()).agg(F.sum("length")).first()[0]
+    assert stored < 0.3 * sum(map(len, bodies))

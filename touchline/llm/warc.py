@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import map_batches, work_table
+from touchline.llm.frames import DENSE, map_batches, work_table
 
 # Payloads of fewer bytes are always stored, however often they recur.
 REVISIT_BYTES = 1000
@@ -141,7 +141,7 @@ def write_warc(records: DataFrame, path: str, prefer: Column, revisit_bytes: int
     """
     # Written once, so that the choice of the kept records reads no payloads and nothing is parsed again.
     rows = work_table(records.withColumn("_order", F.struct(prefer.alias("by"), F.col("record_id").alias("id")))
-                      .withColumn("_long", F.octet_length("payload") >= revisit_bytes), "warc", "records")
+                      .withColumn("_long", F.octet_length("payload") >= revisit_bytes), "warc", "records", **DENSE)
     kept = (rows.filter("_long").groupBy("payload_digest").agg(F.max("_order").alias("kept"), F.count(F.lit(1)).alias("n"))
             .filter("n > 1").select("payload_digest", "kept"))
     rows = rows.join(kept, "payload_digest", "left")
