@@ -1,13 +1,15 @@
 """Phrases: the same result as counting all phrases of all texts in one place."""
 
+import pickle
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 
 from touchline.llm import phrases
-from touchline.llm.automata import CountTransducer, sum_equal_rows, union
+from touchline.llm.automata import CountTransducer, packed, sum_equal_rows, union, unpacked
 
 
 def _brute(docs, least, top):
@@ -70,3 +72,17 @@ def test_union_and_look_up():
     # Equal endings are stored once.
     same = CountTransducer.build(["a", "b", "c"], [np.array([0, 1]), np.array([2, 2])], np.array([4, 4]))
     assert len(same.targets[1]) == 1
+
+
+def test_packed_automata_are_small_and_complete():
+    rng, words = np.random.default_rng(4), [f"en\tword{i:04}é" for i in range(3000)]
+    columns, counts = sum_equal_rows(list(rng.zipf(1.3, (3, 40_000)) % 3000), np.ones(40_000, np.int64))
+    built = CountTransducer.build(words, columns, counts)
+    fields = built.words, built.starts, built.labels, built.targets
+    data = packed(built)
+    assert len(data) < 0.8 * len(zlib.compress(pickle.dumps(fields), 1))
+    again = unpacked(data)
+    assert again.words == built.words
+    for level, same in zip(built.starts + built.labels + built.targets, again.starts + again.labels + again.targets, strict=True):
+        assert level.dtype == same.dtype and np.array_equal(level, same)
+    assert unpacked(packed(CountTransducer.build([], [np.zeros(0, np.int32)], np.zeros(0, np.int64)))).words == []
