@@ -86,3 +86,11 @@ def test_packed_automata_are_small_and_complete():
     for level, same in zip(built.starts + built.labels + built.targets, again.starts + again.labels + again.targets, strict=True):
         assert level.dtype == same.dtype and np.array_equal(level, same)
     assert unpacked(packed(CountTransducer.build([], [np.zeros(0, np.int32)], np.zeros(0, np.int64)))).words == []
+
+
+def test_shuffles_give_back_their_disk_at_once(spark, monkeypatch):
+    name, seen, write = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], phrases.work_table
+    monkeypatch.setattr(phrases, "work_table", lambda *a, **kw: seen.append(spark.conf.get(name)) or write(*a, **kw))
+    before = spark.conf.get(name)
+    phrases.mine_phrases(spark.createDataFrame([("en", "a b a b")], "lang string, text string"), least=2)
+    assert set(seen) == {"true"} and spark.conf.get(name) == before
