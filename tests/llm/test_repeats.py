@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 from touchline.llm import repeats
+from touchline.llm.jobs import documents_without_repeats
 from touchline.llm.repeats import remove_repeats
 
 
@@ -56,3 +57,18 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "abcdefgh" * 5), (1, "abcdefgh" * 5), (None, "z" * 9)], "doc_id long, text string")
     assert sorted(bytes(r.kept) for r in remove_repeats(docs, 20).collect()) == [b"", b"", b"z" * 9]
     assert remove_repeats(docs.limit(0), 20).count() == 0
+
+
+def test_remaining_text_has_no_broken_characters(spark):
+    """The repeated bytes start inside a character: "é" and "ĩ" end in the same byte (texts made up for the test)."""
+    docs = spark.createDataFrame([(1, "one é" + "abcdefgh" * 3), (2, "two ĩ" + "abcdefgh" * 3)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in remove_repeats(docs, 25).collect()}
+    assert bytes(rows[1].kept) == b"one \xc3" and bytes(rows[2].kept) == b"two \xc4"
+    assert (rows[1].text, rows[2].text) == ("one ", "two ")
+
+
+def test_job_returns_the_remaining_text(spark, tmp_path):
+    passage = "".join(random.Random(1).choices("abcdefgh ", k=500))
+    docs = spark.createDataFrame([(1, "first" + passage), (2, "second" + passage), (3, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.text for r in documents_without_repeats(spark, str(tmp_path)).collect()} == {1: "first", 2: "second", 3: ""}
