@@ -117,3 +117,24 @@ def test_margin_survives_prices_of_zero(spark):
         (2, "A", "0.00"), (2, "Draw", "4.00"), (2, "B", "4.00")])])
     rows = bookmaker_margin(quotes, spark.createDataFrame([], SCHEMAS["bookmakers"]), markets_df(spark, [(1, "h2h")]))
     assert [tuple(r) for r in rows.collect()] == [(None, "h2h", 1, 0.0)]
+
+
+def test_margin_with_missing_and_repeated_rows(spark):
+    from tests.tables import T0, markets_df, quotes_df
+    from touchline.operators.market_stats import bookmaker_margin
+
+    books = spark.createDataFrame([(5, "five"), (6, "six")], "bookmaker_id long, external_id string")
+    markets = markets_df(spark, [(1, "h2h"), (2, "totals"), (3, "btts")])
+    quotes = quotes_df(spark, [(i, m, b, k, s, o, False, T0, p) for i, (m, b, k, s, o, p) in enumerate([
+        # A selection quoted twice counts once, both its prices count; so does the price of a missing selection.
+        (1, 5, 1, "A", "4", None), (1, 5, 1, "A", "4", None), (1, 5, 1, "Draw", "4", None), (1, 5, 1, "B", "4", None), (1, 5, 1, None, "2", None),
+        (2, 5, 1, "A", "4", None), (2, 5, 1, None, "4", None), (2, 5, 1, "B", "4", None),
+        # Lines of 0 and -0 are one, a missing line is another; an unknown match or bookmaker has sets too.
+        (1, 6, 2, "Over", "2", 0.0), (1, 6, 2, "Under", "2", -0.0), (1, 6, 2, "Over", "2", None),
+        (None, None, 2, "Over", "1.6", 2.5), (None, None, 2, "Under", "1.6", 2.5),
+        (1, 6, 3, "Yes", "2", None), (1, 6, 3, "No", "2", None)])])
+    margins = lambda *tables: sorted(map(tuple, bookmaker_margin(*tables).collect()), key=str)
+    assert margins(quotes, books, markets) == [("five", "h2h", 1, 0.5), ("six", "totals", 1, 0.0), (None, "totals", 1, 0.25)]
+    assert margins(quotes, books.union(books), markets) == [("five", "h2h", 2, 0.5), ("six", "totals", 2, 0.0), (None, "totals", 1, 0.25)]
+    assert margins(quotes, books, markets.union(markets)) == [("five", "h2h", 1, 2.0), ("six", "totals", 1, 1.0), (None, "totals", 1, 1.5)]
+    assert margins(quotes.limit(0), books, markets) == []

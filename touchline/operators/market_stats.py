bookmaker_margin: read price sets off sorted quotes instead of grouping by selection

Symptom: Counting the selections of each price set fills a task's memory with hash tables, so the job spills once the odds history is large.
Evidence: The distinct count grouped by price set and selection, a key that hardly repeats. Each map task built a hash table of all its quotes without shrinking them, the next stage built another two, and the quotes were shuffled twice.
Fix: Shuffle the quotes once by price set and sort them there. A window reads off each small set how many selections it has and its lowest price, so a task holds its quotes once.
Effect: at 1 GB of input CPU 667 -> 493 s, shuffle 6.28 -> 2.63 GB, spill 1.56 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 973 -> 269 MB; at 6 GB of input CPU 3222 -> 1782 s, shuffle 37.39 -> 15.80 GB, spill 11.03 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 712 -> 495 s, shuffle 5.85 -> 2.73 GB, spill 2.04 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 738 -> 269 MB.

@@ -48,21 +48,24 @@ def bookmaker_margin(quotes: DataFrame, bookmakers: DataFrame, markets: DataFram
 
     A price set is all quotes of one (match, bookmaker, market, line, fetch).
     h2h sets need three distinct selections, totals and spreads two; sets with
-    any odds at most 1 are skipped.
+    any odds at most 1 are skipped. Sets are tiny, so they are read off the sorted
+    quotes; tables of all sets and their selections would take several times the memory.
     """
-    needed = broadcast_if_small(markets.select(
-        "market_id", F.col("key").alias("market"),
-        F.when(F.col("key") == "h2h", 3).when(F.col("key").isin("totals", "spreads"), 2).alias("needed"))
-        .filter(F.col("needed").isNotNull()))
-    sets = (quotes.join(needed, "market_id")
-            .groupBy("match_id", "bookmaker_id", "market_id", "market", "needed", "point", "fetched_at")
-            .agg(F.count_distinct("selection").alias("n_sel"),
-                 F.min("odds_decimal").alias("min_odds"),
-                 F.sum(F.try_divide(F.lit(1.0), F.col("odds_decimal").cast("double"))).alias("inv_sum")))
-    complete = sets.filter((F.col("n_sel") == F.col("needed")) & (F.col("min_odds") > 1))
+    needed = F.when(F.col("market") == "h2h", 3).when(F.col("market").isin("totals", "spreads"), 2)
+    priced = broadcast_if_small(markets.select("market_id", F.col("key").alias("market")).filter(needed.isNotNull()))
+    price_set = Window.partitionBy("match_id", "bookmaker_id", "market_id", "market", "point", "fetched_at").orderBy("selection")
+    whole = price_set.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    complete = (quotes.join(priced, "market_id")
+                .select("bookmaker_id", "market", "odds_decimal",
+                        F.row_number().over(price_set).alias("place"),
+                        F.size(F.collect_set("selection").over(whole)).alias("n_sel"),
+                        F.min("odds_decimal").over(whole).alias("min_odds"))
+                .filter((F.col("n_sel") == needed) & (F.col("min_odds") > 1)))
+    sets = F.count_if(F.col("place") == 1)
+    inverse = F.lit(1.0) / F.col("odds_decimal").cast("double")
     return (complete.join(_bookmaker_keys(bookmakers), "bookmaker_id", "left")
             .groupBy("bookmaker", "market")
-            .agg(F.count(F.lit(1)).alias("sets"), F.avg(F.col("inv_sum") - 1).alias("avg_overround")))
+            .agg(sets.alias("sets"), (F.sum(inverse) / sets - 1).alias("avg_overround")))
 
 
 def _with_kickoff(quotes: DataFrame, fixtures: DataFrame) -> DataFrame:
