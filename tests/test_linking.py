@@ -8,7 +8,7 @@ from touchline.operators import linking
 from touchline.plans import warehouse
 from touchline.sources.warehouse import SCHEMAS
 
-from .tables import T0
+from .tables import T0, bets_df, fixtures_df, quotes_df
 
 
 def test_match_team_names_methods(spark):
@@ -52,3 +52,31 @@ def test_names_of_short_words_only_find_their_team(spark):
     feed = spark.createDataFrame([("f", "QP"), ("f", "ZZ")], "feed string, name string")
     got = {r["feed_name"]: r["team_id"] for r in linking.match_team_names(feed, teams).collect()}
     assert got == {"QP": 1, "ZZ": None}
+
+
+def test_merged_fixtures_take_quotes_and_bets_along(spark):
+    # Fixtures 1 and 2 are one match, 3 stands alone, 4 has an unknown team; match 9 is not stored. All rows are made up.
+    fixtures = fixtures_df(spark, [(1, "a", T0, "scheduled", None, None), (2, "b", T0, "finished", 1, 0),
+                                   (3, "c", T0, "finished", 1, 0, 2, 1), (4, "d", T0, "scheduled", None, None, 1, 99)])
+    teams = spark.createDataFrame([(1, "Ayr"), (2, "Málaga")], "team_id long, name string")
+    price = lambda i, match, book=1, selection="Ayr", point=None: (i, match, book, 1, selection, "2", False, T0, point)
+    quotes = quotes_df(spark, [
+        price(10, 2), price(11, 1),                                     # agree once merged
+        price(12, 1, point=0.0), price(13, 2, point=-0.0),              # on a line of their own
+        price(20, 3), price(21, 3), price(22, 3, book=2), price(23, 3, selection=None), price(24, 3, selection=None),
+        price(30, 4), price(31, 4),
+        price(40, 9), price(41, 9), price(42, None), price(43, None)])  # unknown matches keep what they have
+    ledger = bets_df(spark, [(i, match, 1, "Home", "2", "10", "pending") for i, match in enumerate([1, 2, 3, 9])])
+
+    def merged(matches, stored=quotes):
+        out = linking.merge_duplicate_fixtures(matches, teams, stored, ledger)
+        ids = lambda name, *columns: sorted((tuple(r) for r in out[name].select(*columns).collect()), key=str)
+        assert out["odds_quotes"].columns == quotes.columns
+        return ids("moved", "match_id", "kept_id"), ids("odds_quotes", "quote_id", "match_id"), ids("bet_ledger", "bet_id", "match_id")
+
+    kept = [(11, 2), (13, 2), (21, 3), (22, 3), (24, 3), (31, 4), (40, 9), (41, 9), (42, None), (43, None)]
+    assert merged(fixtures) == ([(1, 2)], kept, [(0, 2), (1, 2), (2, 3), (3, 9)])
+    # Fixtures that are stored twice under one id don't repeat quotes.
+    assert merged(fixtures.union(fixtures))[1] == kept
+    assert merged(fixtures.limit(0))[1] == sorted(((r.quote_id, r.match_id) for r in quotes.collect()), key=str)
+    assert merged(fixtures, quotes.limit(0))[1] == []
